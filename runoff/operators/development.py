@@ -41,15 +41,19 @@ def policy_cells(events: DataFrame) -> DataFrame:
     )
 
 
-def cumulate_cells(cells: DataFrame) -> DataFrame:
-    """Running total of claims within each cohort in paid-month order."""
+def cumulate_cells(cells: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Running total of claims within each cohort in paid-month order.
+
+    ``keys`` name further columns that separate triangles (such as a saved
+    query id); totals never cross their values.
+    """
     w = (
-        Window.partitionBy("cohort_month")
+        Window.partitionBy(*keys, "cohort_month")
         .orderBy("paid_month")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return cells.select(
-        "cohort_month", "paid_month", "claims", F.sum("claims").over(w).cast("bigint").alias("cumulative")
+        *keys, "cohort_month", "paid_month", "claims", F.sum("claims").over(w).cast("bigint").alias("cumulative")
     )
 
 
@@ -79,6 +83,7 @@ def rate_per_exposure(
     per=PER,
     on_missing: str = "count",
     rate_type: str = RATE_TYPE,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Cumulative claims per ``per`` member-months of the cohort month's starting policies.
 
@@ -99,6 +104,7 @@ def rate_per_exposure(
     unmatched = F.col("cumulative").cast(rate_type) if on_missing == "count" else F.lit(None).cast(rate_type)
     rate = F.when(matched, exact_rate(F.col("cumulative"), F.col("lives"), per, rate_type)).otherwise(unmatched)
     return joined.select(
+        *keys,
         "cohort_month",
         "paid_month",
         "cumulative",
@@ -113,44 +119,48 @@ def lag_of(cohort: Column | str = "cohort_month", paid: Column | str = "paid_mon
     return (month_index(paid) - month_index(cohort) + 1).cast("int")
 
 
-def align_development(rated: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def align_development(rated: DataFrame, horizon: int = HORIZON, keys: tuple[str, ...] = ()) -> DataFrame:
     """Cells keyed by development month, keeping lags 1 to ``horizon``."""
     return (
         rated.withColumn("lag", lag_of())
         .filter(F.col("lag").between(1, horizon))
-        .select("cohort_month", "lag", "paid_month", "cumulative", "lives", "rate")
+        .select(*keys, "cohort_month", "lag", "paid_month", "cumulative", "lives", "rate")
     )
 
 
-def development_spine(aligned: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def development_spine(aligned: DataFrame, horizon: int = HORIZON, keys: tuple[str, ...] = ()) -> DataFrame:
     """Every lag 1 to ``horizon`` of every cohort with an aligned cell, with its calendar month."""
-    cohorts = aligned.select("cohort_month").distinct()
+    cohorts = aligned.select(*keys, "cohort_month").distinct()
     spine = cohorts.select(
-        "cohort_month", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("lag")
+        *keys, "cohort_month", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("lag")
     )
     return spine.select(
+        *keys,
         "cohort_month",
         F.col("lag").cast("int").alias("lag"),
         F.add_months("cohort_month", F.col("lag") - 1).alias("calendar_month"),
     )
 
 
-def fill_forward(spine: DataFrame, aligned: DataFrame, value: str = "rate") -> DataFrame:
+def fill_forward(spine: DataFrame, aligned: DataFrame, value: str = "rate", keys: tuple[str, ...] = ()) -> DataFrame:
     """Carries the last non-null value over lags without one; 0 before the first.
 
     ``lives`` is the cohort's exposure, taken from any aligned cell of the
     cohort (every spine cohort has one).
     """
-    cells = aligned.select("cohort_month", "lag", "lives", F.col(value).alias("_v"))
-    joined = spine.select("cohort_month", "lag").join(cells, ["cohort_month", "lag"], "left")
+    lives = [F.col("lives")] if "lives" in aligned.columns else [F.lit(None).cast("bigint").alias("lives")]
+    cells = aligned.select(*keys, "cohort_month", "lag", *lives, F.col(value).alias("_v"))
+    on = [*keys, "cohort_month", "lag"]
+    joined = spine.select(*on).join(cells, on, "left")
     running = (
-        Window.partitionBy("cohort_month")
+        Window.partitionBy(*keys, "cohort_month")
         .orderBy("lag")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    whole = Window.partitionBy("cohort_month")
+    whole = Window.partitionBy(*keys, "cohort_month")
     zero = F.lit(0).cast(aligned.schema[value].dataType)
     return joined.select(
+        *keys,
         "cohort_month",
         "lag",
         F.max("lives").over(whole).cast("bigint").alias("lives"),

@@ -102,13 +102,20 @@ def long_from_cells(
     on_missing: str = "count",
     rate_type: str = dev.RATE_TYPE,
     legacy: bool = False,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Long triangle (cohort_month, lag, lives, value) from incremental cells."""
-    cumulated = dev.cumulate_cells_legacy(cells) if legacy else dev.cumulate_cells(cells)
-    rated = dev.rate_per_exposure(cumulated, exposure, per=per, on_missing=on_missing, rate_type=rate_type)
-    aligned = dev.align_development(rated, horizon)
-    spine = dev.development_spine(aligned, horizon)
-    filled = dev.fill_forward(spine, aligned)
+    """Long triangle (cohort_month, lag, lives, value) from incremental cells.
+
+    ``keys`` name columns of ``cells`` that separate several triangles built
+    in the same job.
+    """
+    if legacy and keys:
+        raise ValueError("the legacy running total is defined for a single triangle")
+    cumulated = dev.cumulate_cells_legacy(cells) if legacy else dev.cumulate_cells(cells, keys)
+    rated = dev.rate_per_exposure(cumulated, exposure, per=per, on_missing=on_missing, rate_type=rate_type, keys=keys)
+    aligned = dev.align_development(rated, horizon, keys)
+    spine = dev.development_spine(aligned, horizon, keys)
+    filled = dev.fill_forward(spine, aligned, keys=keys)
     return dev.mask_immature(filled, as_of)
 
 
