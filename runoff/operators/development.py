@@ -145,8 +145,9 @@ def development_spine(aligned: DataFrame, horizon: int = HORIZON, keys: tuple[st
 def fill_forward(spine: DataFrame, aligned: DataFrame, value: str = "rate", keys: tuple[str, ...] = ()) -> DataFrame:
     """Carries the last non-null value over lags without one; 0 before the first.
 
-    ``lives`` is the cohort's exposure, taken from any aligned cell of the
-    cohort (every spine cohort has one).
+    Joins ``spine`` to the aligned cells. ``lives`` is the cohort's exposure,
+    taken from any aligned cell of the cohort (every spine cohort has one).
+    ``fill_development`` computes the same from the cells alone.
     """
     lives = [F.col("lives")] if "lives" in aligned.columns else [F.lit(None).cast("bigint").alias("lives")]
     cells = aligned.select(*keys, "cohort_month", "lag", *lives, F.col(value).alias("_v"))
@@ -168,6 +169,36 @@ def fill_forward(spine: DataFrame, aligned: DataFrame, value: str = "rate", keys
     )
 
 
+def fill_development(
+    aligned: DataFrame, horizon: int = HORIZON, value: str = "rate", keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every lag 1 to ``horizon`` of every cohort with its filled value, from the cells alone.
+
+    Equal to ``fill_forward(development_spine(aligned), aligned)``. The cells
+    of a cohort (at most ``horizon`` of them) are gathered into one array by
+    a single aggregation; each lag then takes the non-null value at the
+    greatest lag not above it, with higher-order functions. The claim path
+    under ``aligned`` is therefore planned and executed once.
+    """
+    has_lives = "lives" in aligned.columns
+    zero = F.lit(0).cast(aligned.schema[value].dataType)
+    cohorts = aligned.groupBy(*keys, "cohort_month").agg(
+        (F.max("lives") if has_lives else F.lit(None)).cast("bigint").alias("lives"),
+        F.collect_list(
+            F.when(F.col(value).isNotNull(), F.struct(F.col("lag").alias("lag"), F.col(value).alias("v")))
+        ).alias("_cells"),
+    )
+
+    def at(k):
+        seen = F.filter(F.col("_cells"), lambda c: c["lag"] <= k)
+        return F.struct(k.alias("lag"), F.coalesce(F.array_max(seen)["v"], zero).alias("value"))
+
+    grid = F.transform(F.sequence(F.lit(1), F.lit(horizon)), at)
+    return cohorts.select(*keys, "cohort_month", "lives", F.inline(grid)).select(
+        *keys, "cohort_month", F.col("lag").cast("int").alias("lag"), "lives", "value"
+    )
+
+
 def mask_immature(filled: DataFrame, as_of: Column) -> DataFrame:
     """Nulls the value of lag ``k`` unless cohort plus ``k`` months is before ``as_of``."""
     visible = F.add_months("cohort_month", F.col("lag")).cast("timestamp_ntz") < as_of

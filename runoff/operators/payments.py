@@ -35,9 +35,15 @@ def payment_candidates(payments: DataFrame, submissions: DataFrame) -> DataFrame
     Rows equal in ``(policy_id, participant_id, payment_id, check_date,
     submission_id)`` (nulls equal) form one candidate; ``weight`` is their
     number. Status and amount are ignored.
+
+    The dated rows are hash-partitioned on ``submission_id`` once; the
+    join, the candidate aggregation and any per-submission window after it
+    reuse that partitioning instead of shuffling again.
     """
-    dated = payments.filter(F.col("check_date").isNotNull()).select(
-        "submission_id", "payment_id", "policy_id", "check_date"
+    dated = (
+        payments.filter(F.col("check_date").isNotNull())
+        .select("submission_id", "payment_id", "policy_id", "check_date")
+        .repartition("submission_id")
     )
     members = submissions.select("submission_id", "participant_id")
     return (

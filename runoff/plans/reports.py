@@ -363,3 +363,241 @@ def triangles_for_all_saved_queries(
         return result
     return storage.replace_table(spark, result, table).orderBy("query_id", "cohort_month", "lag")
 
+
+
+# Validation and loading -----------------------------------------------------
+
+
+def _split_outcomes(spark: SparkSession, classified: DataFrame, quarantine: str, validated: str) -> tuple[DataFrame, DataFrame]:
+    """Writes rows with a reason to ``quarantine`` and the others (without reason) to ``validated``.
+
+    The classification is written once, partitioned by outcome, and both
+    tables are published from that single pass.
+    """
+    outcome = F.when(F.col("reason").isNotNull(), F.lit("quarantined")).otherwise(F.lit("validated"))
+    both = storage.replace_table(
+        spark, classified.withColumn("outcome", outcome), f"{quarantine}__{validated}", partition_by=["outcome"]
+    )
+    bad = storage.replace_table(spark, both.filter(F.col("outcome") == "quarantined").drop("outcome"), quarantine)
+    good = storage.replace_table(
+        spark, both.filter(F.col("outcome") == "validated").drop("outcome", "reason"), validated
+    )
+    return bad, good
+
+
+def validate_payment_requests(
+    spark: SparkSession,
+    base_dir: str,
+    quarantine: str = "payment_requests_quarantine",
+    validated: str = "payment_requests_validated",
+) -> DataFrame:
+    """Classifies every payment row; quarantines those that cannot reach the triangle."""
+    from runoff.operators.quality import classify_payment_requests
+
+    i = _inputs(spark, base_dir)
+    classified = classify_payment_requests(i.payment_requests, i.submissions, i.claims)
+    bad, good = _split_outcomes(spark, classified, quarantine, validated)
+    cols = ["payment_id", "submission_id", "check_date"]
+    return bad.select(*cols, "reason").unionByName(good.select(*cols, F.lit(None).cast("string").alias("reason")))
+
+
+def validate_enrollment_reports(
+    spark: SparkSession,
+    base_dir: str,
+    quarantine: str = "enrollment_reports_quarantine",
+    validated: str = "enrollment_reports_validated",
+) -> DataFrame:
+    """Classifies every enrollment filing; quarantines the rejected ones with their reason."""
+    from runoff.operators.quality import classify_enrollment_reports
+
+    i = _inputs(spark, base_dir)
+    classified = classify_enrollment_reports(i.enrollment_reports, i.policies)
+    bad, good = _split_outcomes(spark, classified, quarantine, validated)
+    cols = ["report_id", "policy_id", "report_year", "report_month"]
+    return bad.select(*cols, "reason").unionByName(good.select(*cols, F.lit(None).cast("string").alias("reason")))
+
+
+INPUT_TABLES = (
+    "policies",
+    "enrollment_reports",
+    "submissions",
+    "claims",
+    "payment_requests",
+    "query_scopes",
+    "saved_queries",
+)
+
+
+def load_input_tables(spark: SparkSession, base_dir: str, prefix: str = "input_") -> DataFrame:
+    """Loads the seven input files into stored tables with their declared schemas.
+
+    Every file's schema is checked before anything is written, so a
+    mismatch stops the job with no table changed. Rows are kept as given.
+    Returns one row per table with the number of rows written.
+    """
+    frames = {name: read_table(spark, base_dir, name, validate=True) for name in INPUT_TABLES}
+    counts = []
+    for name, df in frames.items():
+        written = storage.replace_table(spark, df, f"{prefix}{name}")
+        counts.append(written.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows")))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+# Filing merges ---------------------------------------------------------------
+
+
+def enrollment_report_upsert(spark: SparkSession, base_dir: str, table: str = "current_enrollment_filings") -> DataFrame:
+    """Merges all enrollment filings of ``base_dir`` into its current-filings table and returns it.
+
+    The stored table is kept per input folder, so filings of different
+    sources never mix; merging the same filings again changes nothing.
+    """
+    from runoff.plans.history import source_key
+    from runoff.plans.merges import merge_filings_into
+
+    name = f"{table}_{source_key(base_dir)}"
+    return merge_filings_into(spark, read_table(spark, base_dir, "enrollment_reports"), name)
+
+
+# History ---------------------------------------------------------------------
+
+
+def _month_start(d: dt.date) -> dt.date:
+    return dt.date(d.year, d.month, 1)
+
+
+def _months_back(d: dt.date, n: int) -> dt.date:
+    y, m = divmod(d.year * 12 + d.month - 1 - n, 12)
+    return dt.date(y, m + 1, 1)
+
+
+def triangle_as_known_at(spark: SparkSession, base_dir: str, cutoff=None) -> DataFrame:
+    """The long triangle as it looked at ``cutoff`` (default: start of the current month)."""
+    from runoff.plans import history
+
+    cutoff = cutoff if cutoff is not None else _month_start(dt.date.today())
+    return history.triangle_as_known_at(_inputs(spark, base_dir), cutoff)
+
+
+def triangle_restatements(spark: SparkSession, base_dir: str, t0=None, t1=None) -> DataFrame:
+    """Cells of the triangle published at ``t0`` changed by rows loaded before ``t1``.
+
+    Defaults: ``t0`` twelve months before the start of the current month and
+    ``t1`` the start of the current month.
+    """
+    from runoff.plans import history
+
+    this_month = _month_start(dt.date.today())
+    t0 = t0 if t0 is not None else _months_back(this_month, 12)
+    t1 = t1 if t1 is not None else this_month
+    return history.triangle_restatements(_inputs(spark, base_dir), t0, t1)
+
+
+def triangle_snapshot_write(spark: SparkSession, base_dir: str, as_of=None, history_name: str = "triangle_history") -> DataFrame:
+    """Stores the long triangle for ``as_of`` as one snapshot of the triangle history."""
+    from runoff.plans import history
+
+    path = storage.history_root(spark, f"{history_name}_{history.source_key(base_dir)}")
+    return history.triangle_snapshot_write(spark, _inputs(spark, base_dir), path, as_of)
+
+
+def triangle_snapshots_by_month(
+    spark: SparkSession,
+    base_dir: str,
+    first_month=None,
+    last_month=None,
+    history_name: str = "triangle_month_end_history",
+) -> DataFrame:
+    """Month-end triangles as known at each month end, appended to a history and resumable.
+
+    Defaults: the twelve months before the current one.
+    """
+    from runoff.plans import history
+
+    this_month = _month_start(dt.date.today())
+    first_month = first_month if first_month is not None else _months_back(this_month, 12)
+    last_month = last_month if last_month is not None else _months_back(this_month, 1)
+    path = storage.history_root(spark, f"{history_name}_{history.source_key(base_dir)}")
+    return history.triangle_snapshots_by_month(spark, _inputs(spark, base_dir), path, first_month, last_month)
+
+
+def paid_amount_triangle(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Cumulative paid amount by incurred month and development month 1 to 28."""
+    from runoff.operators import amounts
+
+    i = _inputs(spark, base_dir)
+    cells = amounts.paid_amount_cells(i.payment_requests, i.submissions, i.claims)
+    return amounts.paid_amount_triangle(cells, as_of_literal(as_of))
+
+
+# Projection ------------------------------------------------------------------
+
+
+def _counts(i: Inputs, as_of, keys=()):
+    from runoff.operators import projection as proj
+
+    cells = dev.incremental_cells(claim_events_of(i))
+    return proj.count_development(dev.cumulate_cells(cells), as_of_literal(as_of))
+
+
+def development_factors(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Volume-weighted age-to-age factors of first-paid claim counts from the visible triangle."""
+    from runoff.operators import projection as proj
+
+    counts = _counts(_inputs(spark, base_dir), as_of)
+    return proj.all_lag_factors(proj.development_factors(counts))
+
+
+def ultimate_frequency_projection(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Each incurred month's first-paid claims and frequency projected to development month 28."""
+    from runoff.operators import projection as proj
+
+    i = _inputs(spark, base_dir)
+    counts = _counts(i, as_of)
+    factors = proj.development_factors(counts)
+    return proj.ultimate_projection(counts, factors, exposure_of(i))
+
+
+def immature_cell_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The triangle with its hidden cells forecast by chain-ladder development."""
+    from runoff.operators import projection as proj
+
+    i = _inputs(spark, base_dir)
+    counts = _counts(i, as_of)
+    factors = proj.development_factors(counts)
+    return proj.forecast_cells(counts, factors, exposure_of(i))
+
+
+def bootstrap_frequency_intervals(
+    spark: SparkSession, base_dir: str, as_of=None, replicates: int = 200, seed: int = 17
+) -> DataFrame:
+    """5th, 50th and 95th percentiles of each cohort's projected frequency over policy bootstrap samples."""
+    from runoff.operators import projection as proj
+
+    i = _inputs(spark, base_dir)
+    clock = as_of_literal(as_of)
+    exposure = exposure_of(i)
+    events = claim_events_of(i)
+    keys = ("replicate",)
+    boot = proj.bootstrap_policy_cells(dev.policy_cells(events), replicates, seed)
+    counts = proj.count_development(dev.cumulate_cells(boot, keys), clock, keys=keys)
+    factors = proj.development_factors(counts, keys=keys)
+    samples = proj.ultimate_projection(counts, factors, exposure, keys=keys)
+    intervals = samples.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("replicates"),
+        F.percentile("projected_rate", [0.05, 0.5, 0.95]).alias("_q"),
+    )
+    point_counts = _counts(i, as_of)
+    point = proj.ultimate_projection(point_counts, proj.development_factors(point_counts), exposure)
+    return point.join(intervals, "cohort_month", "left").select(
+        "cohort_month",
+        "lives",
+        "projected_rate",
+        F.col("_q")[0].alias("rate_p05"),
+        F.col("_q")[1].alias("rate_p50"),
+        F.col("_q")[2].alias("rate_p95"),
+        F.coalesce("replicates", F.lit(0)).cast("bigint").alias("replicates"),
+    )

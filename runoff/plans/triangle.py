@@ -114,8 +114,7 @@ def long_from_cells(
     cumulated = dev.cumulate_cells_legacy(cells) if legacy else dev.cumulate_cells(cells, keys)
     rated = dev.rate_per_exposure(cumulated, exposure, per=per, on_missing=on_missing, rate_type=rate_type, keys=keys)
     aligned = dev.align_development(rated, horizon, keys)
-    spine = dev.development_spine(aligned, horizon, keys)
-    filled = dev.fill_forward(spine, aligned, keys=keys)
+    filled = dev.fill_development(aligned, horizon, keys=keys)
     return dev.mask_immature(filled, as_of)
 
 
