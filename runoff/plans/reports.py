@@ -601,3 +601,77 @@ def bootstrap_frequency_intervals(
         F.col("_q")[2].alias("rate_p95"),
         F.coalesce("replicates", F.lit(0)).cast("bigint").alias("replicates"),
     )
+
+
+# Incremental and streaming ---------------------------------------------------
+
+
+def incremental_cells_upsert(spark: SparkSession, base_dir: str, t0=None, t1=None) -> DataFrame:
+    """Cells of rows loaded before ``t0``, with the load ``t0 <= created_at < t1`` merged in.
+
+    The stored state (first payment per submission and the cells) is built
+    from the rows before ``t0`` and the load is merged without recomputing
+    the cells; merging the same load again is skipped. Defaults: ``t0``
+    twelve months before the start of the current month, ``t1`` the start of
+    the current month.
+    """
+    from runoff.plans.cell_store import CellStore
+    from runoff.plans.history import source_key
+
+    this_month = _month_start(dt.date.today())
+    t0 = t0 if t0 is not None else _months_back(this_month, 12)
+    t1 = t1 if t1 is not None else this_month
+    i = _inputs(spark, base_dir)
+    lo, hi = as_of_literal(t0), as_of_literal(t1)
+    root = storage.state_path(spark, "cell_stores", f"{source_key(base_dir)}_{str(t0).replace(' ', 'T')}")
+    store = CellStore(spark, root)
+    store.merge(i.payment_requests.filter(F.col("created_at") < lo), i.submissions, i.claims, "before")
+    store.merge(
+        i.payment_requests.filter((F.col("created_at") >= lo) & (F.col("created_at") < hi)),
+        i.submissions,
+        i.claims,
+        f"load {t0} to {t1}",
+    )
+    return store.cells()
+
+
+def streaming_first_payment_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-paid cells maintained from payment rows read as a stream."""
+    from runoff.plans.history import source_key
+    from runoff.streaming import jobs
+
+    i = _inputs(spark, base_dir)
+    key = source_key(base_dir)
+    return jobs.first_payment_cells(
+        spark,
+        jobs.stream_table(spark, base_dir, "payment_requests"),
+        i.submissions,
+        i.claims,
+        storage.state_path(spark, "streams", f"first_payment_cells_{key}", "store"),
+        storage.state_path(spark, "streams", f"first_payment_cells_{key}", "checkpoint"),
+    )
+
+
+def streaming_enrollment_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current-filings table maintained from filings read as a stream."""
+    from runoff.plans.history import source_key
+    from runoff.streaming import jobs
+
+    key = source_key(base_dir)
+    return jobs.enrollment_upsert(
+        spark,
+        jobs.stream_table(spark, base_dir, "enrollment_reports"),
+        f"streamed_enrollment_filings_{key}",
+        storage.state_path(spark, "streams", f"enrollment_upsert_{key}", "checkpoint"),
+    )
+
+
+def payment_lag_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months to first payment predicted for every unpaid claim by a model trained on the paid ones."""
+    from runoff.operators import lag_model
+
+    i = _inputs(spark, base_dir)
+    first = first_payments_of(i)
+    features = lag_model.claim_features(i.claims, i.submissions, i.policies)
+    model = lag_model.fit(lag_model.labelled(features, first))
+    return lag_model.predict(model, lag_model.unpaid(features, first))
