@@ -255,3 +255,129 @@ def fill(sql: str, as_of=None) -> str:
     """Substitutes the report clock: a timestamp literal, or local time now."""
     clock = "localtimestamp" if as_of is None else f"TIMESTAMP '{as_of}'"
     return sql.replace("{as_of}", clock)
+
+
+PAID_AMOUNT_TRIANGLE_SQL = """
+WITH paid AS (
+    SELECT CAST(date_trunc('month', c.incurred_date) AS DATE) AS cohort_month,
+           CAST(date_trunc('month', p.check_date) AS DATE) AS paid_month, sum(p.amount) AS amount
+    FROM payment_requests p
+    JOIN claims c ON c.claim_id = p.submission_id
+    WHERE p.check_date IS NOT NULL AND p.amount IS NOT NULL AND c.incurred_date IS NOT NULL
+      AND p.submission_id IN (SELECT submission_id FROM submissions)
+    GROUP BY 1, 2
+),
+cum AS (
+    SELECT *, sum(amount) OVER (PARTITION BY cohort_month ORDER BY paid_month) AS cum,
+           (year(paid_month) * 12 + month(paid_month)) - (year(cohort_month) * 12 + month(cohort_month)) + 1 AS lag
+    FROM paid
+),
+aligned AS (SELECT * FROM cum WHERE lag BETWEEN 1 AND 28),
+spine AS (SELECT c.cohort_month, k.lag FROM (SELECT DISTINCT cohort_month FROM aligned) c CROSS JOIN range(1, 29) k(lag))
+SELECT s.cohort_month, CAST(s.lag AS INTEGER) AS lag,
+       CASE WHEN CAST(s.cohort_month + to_months(CAST(s.lag AS INTEGER)) AS TIMESTAMP) < {as_of} THEN
+            CAST(coalesce((SELECT a.cum FROM aligned a WHERE a.cohort_month = s.cohort_month AND a.lag <= s.lag
+                           ORDER BY a.lag DESC LIMIT 1), 0) AS DECIMAL(22,2)) END AS value
+FROM spine s
+"""
+
+DEVELOPMENT_FACTORS_SQL = f"""
+WITH {EVENTS_CTE},
+aligned AS (SELECT cohort_month, lag, cumulative FROM cumulated WHERE lag BETWEEN 1 AND 28),
+spine AS (SELECT c.cohort_month, k.lag FROM (SELECT DISTINCT cohort_month FROM aligned) c CROSS JOIN range(1, 29) k(lag)),
+counts AS (
+    SELECT s.cohort_month, s.lag,
+           coalesce((SELECT a.cumulative FROM aligned a WHERE a.cohort_month = s.cohort_month AND a.lag <= s.lag
+                     ORDER BY a.lag DESC LIMIT 1), 0) AS n,
+           CAST(s.cohort_month + to_months(CAST(s.lag AS INTEGER)) AS TIMESTAMP) < {{as_of}} AS visible
+    FROM spine s
+),
+pairs AS (
+    SELECT a.lag, a.n, b.n AS next_n, b.visible AS next_visible
+    FROM counts a JOIN counts b ON b.cohort_month = a.cohort_month AND b.lag = a.lag + 1
+)
+SELECT CAST(k.lag AS INTEGER) AS lag,
+       count(*) FILTER (WHERE p.next_visible)::BIGINT AS cohorts,
+       CASE WHEN sum(p.n) FILTER (WHERE p.next_visible) > 0
+            THEN CAST(sum(p.next_n) FILTER (WHERE p.next_visible) AS DOUBLE) / sum(p.n) FILTER (WHERE p.next_visible) END AS factor
+FROM range(1, 28) k(lag) LEFT JOIN pairs p ON p.lag = k.lag
+GROUP BY k.lag
+"""
+
+CURRENT_FILINGS_SQL = """
+SELECT policy_id, report_year, report_month, report_id, tier1, tier2, tier3, tier4, received_at
+FROM enrollment_reports
+WHERE report_year IS NOT NULL AND report_month IS NOT NULL AND report_year <> 0 AND report_month <> 0
+QUALIFY row_number() OVER (PARTITION BY policy_id, report_year, report_month
+                           ORDER BY received_at DESC, report_id DESC) = 1
+"""
+
+VALIDATE_PAYMENT_REQUESTS_SQL = """
+SELECT p.payment_id, p.submission_id, p.check_date,
+       CASE WHEN p.check_date IS NULL THEN 'undated'
+            WHEN s.submission_id IS NULL THEN 'unknown_submission'
+            WHEN c.claim_id IS NULL THEN 'no_claim'
+            WHEN c.incurred_date IS NULL THEN 'no_incurred_date'
+            WHEN row_number() OVER (PARTITION BY p.payment_id, p.submission_id, p.policy_id, p.check_date,
+                                    p.amount, p.status, p.created_at) > 1 THEN 'repeated_row'
+       END AS reason
+FROM payment_requests p
+LEFT JOIN submissions s ON s.submission_id = p.submission_id
+LEFT JOIN claims c ON c.claim_id = p.submission_id
+"""
+
+VALIDATE_ENROLLMENT_REPORTS_SQL = """
+SELECT r.report_id, r.policy_id, r.report_year, r.report_month,
+       CASE WHEN r.report_year IS NULL OR r.report_month IS NULL OR r.report_year = 0 OR r.report_month = 0
+                 THEN 'placeholder_period'
+            WHEN r.report_month NOT BETWEEN 1 AND 12 THEN 'bad_month'
+            WHEN p.policy_id IS NULL THEN 'unknown_policy'
+            WHEN r.tier1 IS NULL OR r.tier2 IS NULL OR r.tier3 IS NULL OR r.tier4 IS NULL THEN 'null_tier'
+            WHEN row_number() OVER (PARTITION BY r.report_id, r.policy_id, r.report_year, r.report_month,
+                                    r.tier1, r.tier2, r.tier3, r.tier4, r.received_at) > 1 THEN 'repeated_row'
+       END AS reason
+FROM enrollment_reports r LEFT JOIN policies p ON p.policy_id = r.policy_id
+"""
+
+COHORTS_WITHOUT_EXPOSURE_SQL = f"""
+WITH {EVENTS_CTE}, {EXPOSURE_CTE},
+cohorts AS (SELECT DISTINCT cohort_month FROM cumulated WHERE lag BETWEEN 1 AND 28),
+totals AS (SELECT cohort_month, sum(claims)::BIGINT AS claims FROM cells GROUP BY 1)
+SELECT c.cohort_month,
+       CASE WHEN e.start_month IS NULL THEN 'no_policy_start' WHEN e.lives IS NULL THEN 'null_lives'
+            WHEN e.lives = 0 THEN 'zero_lives' END AS reason,
+       t.claims
+FROM cohorts c JOIN totals t USING (cohort_month)
+LEFT JOIN exposure e ON e.start_month = c.cohort_month
+WHERE e.start_month IS NULL OR e.lives IS NULL OR e.lives = 0
+"""
+
+TRIANGLE_RECONCILIATION_SQL = f"""
+WITH {EVENTS_CTE},
+rows AS (
+    SELECT count(*) AS payment_rows, count(*) FILTER (WHERE p.check_date IS NOT NULL) AS dated_rows,
+           count(*) FILTER (WHERE p.check_date IS NOT NULL AND s.submission_id IS NOT NULL) AS matched_rows
+    FROM payment_requests p LEFT JOIN submissions s ON s.submission_id = p.submission_id
+),
+firsts AS (SELECT count(*) AS first_payments, coalesce(sum(weight), 0) AS first_payment_weight FROM first_payment),
+evs AS (
+    SELECT count(*) AS claim_events, coalesce(sum(weight), 0) AS event_weight,
+           coalesce(sum(weight) FILTER (WHERE lag < 1), 0) AS before_1,
+           coalesce(sum(weight) FILTER (WHERE lag BETWEEN 1 AND 28), 0) AS inside,
+           coalesce(sum(weight) FILTER (WHERE lag > 28), 0) AS after_28
+    FROM (SELECT weight, (year(paid_month) * 12 + month(paid_month)) - (year(cohort_month) * 12 + month(cohort_month)) + 1 AS lag
+          FROM events)
+)
+SELECT CAST(ordinal AS INTEGER) AS ordinal, stage, CAST(amount AS BIGINT) AS amount FROM (
+    SELECT 1 AS ordinal, 'payment_rows' AS stage, payment_rows AS amount FROM rows UNION ALL
+    SELECT 2, 'dated_rows', dated_rows FROM rows UNION ALL
+    SELECT 3, 'matched_rows', matched_rows FROM rows UNION ALL
+    SELECT 4, 'first_payments', first_payments FROM firsts UNION ALL
+    SELECT 5, 'first_payment_weight', first_payment_weight FROM firsts UNION ALL
+    SELECT 6, 'claim_events', claim_events FROM evs UNION ALL
+    SELECT 7, 'event_weight', event_weight FROM evs UNION ALL
+    SELECT 8, 'weight_before_lag_1', before_1 FROM evs UNION ALL
+    SELECT 9, 'weight_in_lags_1_28', inside FROM evs UNION ALL
+    SELECT 10, 'weight_after_lag_28', after_28 FROM evs
+)
+"""

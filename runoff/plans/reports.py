@@ -675,3 +675,23 @@ def payment_lag_model(spark: SparkSession, base_dir: str) -> DataFrame:
     features = lag_model.claim_features(i.claims, i.submissions, i.policies)
     model = lag_model.fit(lag_model.labelled(features, first))
     return lag_model.predict(model, lag_model.unpaid(features, first))
+
+
+def streaming_triangle_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The long triangle kept current from payment rows and filings read as streams."""
+    from runoff.plans.history import source_key
+    from runoff.streaming import jobs
+
+    i = _inputs(spark, base_dir)
+    key = source_key(base_dir)
+    return jobs.triangle_refresh(
+        spark,
+        jobs.stream_table(spark, base_dir, "payment_requests"),
+        jobs.stream_table(spark, base_dir, "enrollment_reports"),
+        i.policies,
+        i.submissions,
+        i.claims,
+        storage.state_path(spark, "streams", f"triangle_refresh_{key}"),
+        f"streamed_triangle_{key}",
+        as_of,
+    )

@@ -87,3 +87,58 @@ def enrollment_upsert(spark: SparkSession, stream: DataFrame, table: str, checkp
 
         return spark.createDataFrame([], filings_schema())
     return latest
+
+
+def triangle_refresh(
+    spark: SparkSession,
+    payments: DataFrame,
+    filings: DataFrame,
+    policies: DataFrame,
+    submissions: DataFrame,
+    claims: DataFrame,
+    state_root: str,
+    table: str,
+    as_of=None,
+) -> DataFrame:
+    """Keeps the long triangle ``table`` current while payments and filings stream in.
+
+    Payment batches are merged into a first-paid cell store; filing batches
+    are appended, one partition per batch id, to a stored filing set (every
+    filing counts in exposure, restated and repeated ones included). After
+    every batch of either stream the triangle is rebuilt from the stored
+    cells and the exposure of the stored filings, both small compared with
+    the raw rows, and written as the table's next version.
+    """
+    from runoff.functions.clock import as_of_literal
+    from runoff.operators import exposure as exp
+    from runoff.plans.triangle import long_from_cells
+
+    store = CellStore(spark, posixpath.join(state_root, "cells"))
+    filings_path = posixpath.join(state_root, "filings")
+    clock = as_of_literal(as_of)
+
+    def stored_filings() -> DataFrame:
+        if not storage.exists(spark, filings_path):
+            return spark.createDataFrame([], schema_of("enrollment_reports"))
+        return spark.read.schema(schema_of("enrollment_reports")).parquet(filings_path)
+
+    def rebuild() -> None:
+        exposure = exp.exposure_by_cohort(exp.project_exposure(exp.enrollment_base(stored_filings(), policies)))
+        long = long_from_cells(store.cells(), exposure, clock).select("cohort_month", "lag", "lives", "value")
+        storage.replace_table(spark, long, table)
+
+    def on_payments(batch: DataFrame, batch_id: int) -> None:
+        store.merge(batch, submissions, claims, f"payments-{batch_id}")
+        rebuild()
+
+    def on_filings(batch: DataFrame, batch_id: int) -> None:
+        storage.write_snapshot(batch.withColumn("batch", F.lit(batch_id)), filings_path, "batch")
+        rebuild()
+
+    run_until_caught_up(payments, on_payments, posixpath.join(state_root, "checkpoint_payments"))
+    run_until_caught_up(filings, on_filings, posixpath.join(state_root, "checkpoint_filings"))
+    latest = storage.read_latest(spark, table)
+    if latest is None:
+        rebuild()
+        latest = storage.read_latest(spark, table)
+    return latest
