@@ -35,5 +35,6 @@ def paid_amount_triangle(cells: DataFrame, as_of: Column, horizon: int = dev.HOR
     w = Window.partitionBy("cohort_month").orderBy("paid_month").rowsBetween(Window.unboundedPreceding, 0)
     cumulated = cells.withColumn("cum", F.sum("amount").over(w).cast(AMOUNT_TYPE)).withColumn("lag", dev.lag_of())
     aligned = cumulated.filter(F.col("lag").between(1, horizon)).select("cohort_month", "lag", "cum")
-    filled = dev.fill_development(aligned, horizon, value="cum")
-    return dev.mask_immature(filled, as_of).select("cohort_month", "lag", F.col("value").cast(AMOUNT_TYPE).alias("value"))
+    rows = dev.development_arrays(aligned, horizon, value="cum", value_type=AMOUNT_TYPE, with_lives=False)
+    long = dev.arrays_to_long(dev.mask_arrays(rows, as_of))
+    return long.select("cohort_month", "lag", F.col("value").cast(AMOUNT_TYPE).alias("value"))

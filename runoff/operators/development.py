@@ -169,21 +169,24 @@ def fill_forward(spine: DataFrame, aligned: DataFrame, value: str = "rate", keys
     )
 
 
-def fill_development(
-    aligned: DataFrame, horizon: int = HORIZON, value: str = "rate", keys: tuple[str, ...] = ()
+def development_arrays(
+    aligned: DataFrame,
+    horizon: int = HORIZON,
+    value: str = "rate",
+    keys: tuple[str, ...] = (),
+    value_type: str = RATE_TYPE,
+    with_lives: bool = True,
 ) -> DataFrame:
-    """Every lag 1 to ``horizon`` of every cohort with its filled value, from the cells alone.
+    """One row per cohort: ``lives`` and ``values``, the filled value of lags 1 to ``horizon``.
 
-    Equal to ``fill_forward(development_spine(aligned), aligned)``. The cells
-    of a cohort (at most ``horizon`` of them) are gathered into one array by
-    a single aggregation; each lag then takes the non-null value at the
-    greatest lag not above it, with higher-order functions. The claim path
-    under ``aligned`` is therefore planned and executed once.
+    The cells of a cohort (at most ``horizon`` of them) are gathered into one
+    array by a single aggregation; each lag then takes the non-null value at
+    the greatest lag not above it (0 before the first), with higher-order
+    functions. The claim path under ``aligned`` is planned and run once.
     """
-    has_lives = "lives" in aligned.columns
-    zero = F.lit(0).cast(aligned.schema[value].dataType)
+    zero = F.lit(0).cast(value_type)
     cohorts = aligned.groupBy(*keys, "cohort_month").agg(
-        (F.max("lives") if has_lives else F.lit(None)).cast("bigint").alias("lives"),
+        (F.max("lives") if with_lives else F.lit(None)).cast("bigint").alias("lives"),
         F.collect_list(
             F.when(F.col(value).isNotNull(), F.struct(F.col("lag").alias("lag"), F.col(value).alias("v")))
         ).alias("_cells"),
@@ -191,14 +194,51 @@ def fill_development(
 
     def at(k):
         seen = F.filter(F.col("_cells"), lambda c: c["lag"] <= k)
-        return F.struct(k.alias("lag"), F.coalesce(F.array_max(seen)["v"], zero).alias("value"))
+        return F.coalesce(F.array_max(seen)["v"], zero)
 
     grid = F.transform(F.sequence(F.lit(1), F.lit(horizon)), at)
-    return cohorts.select(*keys, "cohort_month", "lives", F.inline(grid)).select(
-        *keys, "cohort_month", F.col("lag").cast("int").alias("lag"), "lives", "value"
+    return cohorts.select(*keys, "cohort_month", "lives", grid.alias("values"))
+
+
+def mask_arrays(rows: DataFrame, as_of: Column) -> DataFrame:
+    """Nulls the value of lag ``k`` unless cohort plus ``k`` months is before ``as_of``."""
+    def visible(v, i):
+        return F.when(F.add_months("cohort_month", i + 1).cast("timestamp_ntz") < as_of, v)
+
+    return rows.withColumn("values", F.transform("values", visible))
+
+
+def arrays_to_long(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per cohort and lag from the per-cohort value arrays."""
+    exploded = rows.select(*keys, "cohort_month", "lives", F.posexplode("values").alias("_i", "value"))
+    return exploded.select(*keys, "cohort_month", (F.col("_i") + 1).cast("int").alias("lag"), "lives", "value")
+
+
+def arrays_to_wide(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The wide report from the per-cohort value arrays, ordered by cohort date."""
+    return rows.orderBy("cohort_month").select(
+        us_date_label("cohort_month").alias("incurred_month"),
+        F.col("lives").cast("bigint").alias("lives"),
+        *[F.col("values")[k - 1].alias(f"dev_{k}") for k in range(1, horizon + 1)],
     )
 
 
+def fill_development(
+    aligned: DataFrame,
+    horizon: int = HORIZON,
+    value: str = "rate",
+    keys: tuple[str, ...] = (),
+    value_type: str = RATE_TYPE,
+    with_lives: bool = True,
+) -> DataFrame:
+    """Every lag 1 to ``horizon`` of every cohort with its filled value, from the cells alone.
+
+    Equal to ``fill_forward(development_spine(aligned), aligned)``.
+    """
+    rows = development_arrays(aligned, horizon, value, keys, value_type, with_lives)
+    return arrays_to_long(rows, keys)
+
+
 def mask_immature(filled: DataFrame, as_of: Column) -> DataFrame:
     """Nulls the value of lag ``k`` unless cohort plus ``k`` months is before ``as_of``."""
     visible = F.add_months("cohort_month", F.col("lag")).cast("timestamp_ntz") < as_of

@@ -27,7 +27,7 @@ def count_development(cumulated: DataFrame, as_of: Column, horizon: int = dev.HO
         .filter(F.col("lag").between(1, horizon))
         .select(*keys, "cohort_month", "lag", F.col("cumulative").alias("claims"))
     )
-    filled = dev.fill_development(aligned, horizon, value="claims", keys=keys)
+    filled = dev.fill_development(aligned, horizon, value="claims", keys=keys, value_type="bigint", with_lives=False)
     visible = F.add_months("cohort_month", F.col("lag")).cast("timestamp_ntz") < as_of
     return filled.select(*keys, "cohort_month", "lag", F.col("value").cast("bigint").alias("n"), visible.alias("visible"))
 

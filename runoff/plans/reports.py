@@ -22,6 +22,7 @@ from runoff.operators import scope as sc
 from runoff.plans import storage
 from runoff.plans.triangle import (
     Inputs,
+    claim_frequency_triangle as claim_frequency_triangle_of,
     claim_events_of,
     enrollment_base_of,
     exposure_of,
@@ -142,7 +143,7 @@ def development_spine(spark: SparkSession, base_dir: str, horizon: int = dev.HOR
 def fill_forward(spark: SparkSession, base_dir: str) -> DataFrame:
     """The triangle's cells with gaps carried forward, before masking."""
     aligned = dev.align_development(_rated(_inputs(spark, base_dir)))
-    return dev.fill_forward(dev.development_spine(aligned), aligned)
+    return dev.fill_development(aligned)
 
 
 def incremental_count_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,7 +278,7 @@ def claim_frequency_triangle(
     spark: SparkSession, base_dir: str, as_of=None, table: str | None = "claim_frequency_triangle"
 ) -> DataFrame:
     """The wide claim frequency triangle, stored as ``table``, ordered by cohort date."""
-    wide = dev.to_wide(long_triangle(Inputs.read(spark, base_dir, validate=True), as_of))
+    wide = claim_frequency_triangle_of(Inputs.read(spark, base_dir, validate=True), as_of)
     if table is None:
         return wide
     return _ordered_wide(storage.replace_table(spark, wide, table))
@@ -295,7 +296,7 @@ def claim_frequency_triangle_scoped(
     """The triangle of one saved query's population, lives unscoped."""
     i = _inputs(spark, base_dir, scopes=True)
     rows = sc.scope_rows(i.query_scopes, _query(i, query_id), **attributes)
-    wide = dev.to_wide(long_triangle(i, as_of, scope_rows=rows, fan_out=fan_out))
+    wide = claim_frequency_triangle_of(i, as_of, scope_rows=rows, fan_out=fan_out)
     if table is None:
         return wide
     return _ordered_wide(storage.replace_table(spark, wide, table))
@@ -313,12 +314,12 @@ def scoped_triangle_with_filter(spark: SparkSession, base_dir: str, query_id=Non
 
 def claim_frequency_triangle_null_missing(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """The triangle with zero rates, not raw counts, for cohorts without exposure."""
-    return dev.to_wide(long_triangle(_inputs(spark, base_dir), as_of, on_missing="null"))
+    return claim_frequency_triangle_of(_inputs(spark, base_dir), as_of, on_missing="null")
 
 
 def legacy_compatible_triangle(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """The triangle with the legacy running total that could leak across the first two cohorts."""
-    return dev.to_wide(long_triangle(_inputs(spark, base_dir), as_of, legacy=True))
+    return claim_frequency_triangle_of(_inputs(spark, base_dir), as_of, legacy=True)
 
 
 def triangle_custom_horizon(spark: SparkSession, base_dir: str, as_of=None, horizon: int = dev.HORIZON, per=dev.PER) -> DataFrame:

@@ -93,7 +93,7 @@ def scoped_cells(
     return kept.groupBy("cohort_month", "paid_month").agg(F.sum("claims").cast("bigint").alias("claims"))
 
 
-def long_from_cells(
+def arrays_from_cells(
     cells: DataFrame,
     exposure: DataFrame,
     as_of: Column,
@@ -104,7 +104,7 @@ def long_from_cells(
     legacy: bool = False,
     keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Long triangle (cohort_month, lag, lives, value) from incremental cells.
+    """Per cohort (and ``keys``): ``lives`` and the masked values of lags 1 to ``horizon``.
 
     ``keys`` name columns of ``cells`` that separate several triangles built
     in the same job.
@@ -114,36 +114,39 @@ def long_from_cells(
     cumulated = dev.cumulate_cells_legacy(cells) if legacy else dev.cumulate_cells(cells, keys)
     rated = dev.rate_per_exposure(cumulated, exposure, per=per, on_missing=on_missing, rate_type=rate_type, keys=keys)
     aligned = dev.align_development(rated, horizon, keys)
-    filled = dev.fill_development(aligned, horizon, keys=keys)
-    return dev.mask_immature(filled, as_of)
+    rows = dev.development_arrays(aligned, horizon, keys=keys, value_type=rate_type)
+    return dev.mask_arrays(rows, as_of)
 
 
-def long_triangle(
+def long_from_cells(cells: DataFrame, exposure: DataFrame, as_of: Column, keys: tuple[str, ...] = (), **options) -> DataFrame:
+    """Long triangle (cohort_month, lag, lives, value) from incremental cells."""
+    return dev.arrays_to_long(arrays_from_cells(cells, exposure, as_of, keys=keys, **options), keys)
+
+
+def _arrays(
     inputs: Inputs,
     as_of=None,
     scope_rows: DataFrame | None = None,
     fan_out: bool = False,
-    horizon: int = dev.HORIZON,
-    per=dev.PER,
-    on_missing: str = "count",
-    rate_type: str = dev.RATE_TYPE,
-    legacy: bool = False,
+    **options,
 ) -> DataFrame:
-    """The claim frequency triangle in long form: one row per cohort and lag 1 to ``horizon``."""
     cells = scoped_cells(claim_events_of(inputs), scope_rows, fan_out)
-    return long_from_cells(
-        cells,
-        exposure_of(inputs),
-        as_of_literal(as_of),
-        horizon=horizon,
-        per=per,
-        on_missing=on_missing,
-        rate_type=rate_type,
-        legacy=legacy,
-    )
-
-
-def claim_frequency_triangle(inputs: Inputs, as_of=None, **options) -> DataFrame:
-    """Wide triangle: ``incurred_month``, ``lives``, ``dev_1`` .. ``dev_28``, ordered by cohort date."""
+    return arrays_from_cells(cells, exposure_of(inputs), as_of_literal(as_of), **options)
+
+
+def long_triangle(inputs: Inputs, as_of=None, scope_rows: DataFrame | None = None, fan_out: bool = False, **options) -> DataFrame:
+    """The claim frequency triangle in long form: one row per cohort and lag 1 to ``horizon``.
+
+    Options: ``horizon``, ``per``, ``on_missing``, ``rate_type``, ``legacy``.
+    """
+    return dev.arrays_to_long(_arrays(inputs, as_of, scope_rows, fan_out, **options))
+
+
+def claim_frequency_triangle(inputs: Inputs, as_of=None, scope_rows: DataFrame | None = None, fan_out: bool = False, **options) -> DataFrame:
+    """Wide triangle: ``incurred_month``, ``lives``, ``dev_1`` .. ``dev_28``, ordered by cohort date.
+
+    Built from one row per cohort with an array of its filled, masked
+    values, so no pivot shuffle is needed.
+    """
     horizon = options.get("horizon", dev.HORIZON)
-    return dev.to_wide(long_triangle(inputs, as_of, **options), horizon)
+    return dev.arrays_to_wide(_arrays(inputs, as_of, scope_rows, fan_out, **options), horizon)
