@@ -56,8 +56,10 @@ def all_lag_factors(factors: DataFrame, horizon: int = dev.HORIZON) -> DataFrame
     """``factors`` with a row for every lag 1 to ``horizon - 1``, even without data."""
     spark = factors.sparkSession
     lags = spark.range(1, horizon).select(F.col("id").cast("int").alias("lag"))
-    return lags.join(factors, "lag", "left").select(
-        "lag", F.coalesce("cohorts", F.lit(0)).cast("bigint").alias("cohorts"), "factor"
+    return (
+        lags.join(factors, "lag", "left")
+        .select("lag", F.coalesce("cohorts", F.lit(0)).cast("bigint").alias("cohorts"), "factor")
+        .orderBy("lag")
     )
 
 
