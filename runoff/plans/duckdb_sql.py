@@ -381,3 +381,36 @@ SELECT CAST(ordinal AS INTEGER) AS ordinal, stage, CAST(amount AS BIGINT) AS amo
     SELECT 10, 'weight_after_lag_28', after_28 FROM evs
 )
 """
+
+
+FIRST_QUERY = "(SELECT min(query_id) FROM saved_queries)"
+SCOPE_POLICIES = f"(SELECT policy_id FROM query_scopes WHERE query_id = {FIRST_QUERY} AND policy_id IS NOT NULL)"
+PLAIN_CELLS = "SELECT cohort_month, paid_month, sum(weight)::BIGINT AS claims FROM events GROUP BY 1, 2"
+
+
+def _with_cells(sql: str, cells: str) -> str:
+    assert PLAIN_CELLS in sql
+    return sql.replace(PLAIN_CELLS, cells)
+
+
+SCOPED_CELLS = f"""SELECT cohort_month, paid_month, sum(weight)::BIGINT AS claims FROM events
+    WHERE policy_id IN {SCOPE_POLICIES} GROUP BY 1, 2"""
+
+FAN_OUT_CELLS = f"""SELECT e.cohort_month, e.paid_month, sum(e.weight * m.n)::BIGINT AS claims
+    FROM events e JOIN (SELECT policy_id, count(*) AS n FROM query_scopes
+                        WHERE query_id = {FIRST_QUERY} AND policy_id IS NOT NULL GROUP BY policy_id) m
+      ON m.policy_id = e.policy_id
+    GROUP BY 1, 2"""
+
+APPLY_SCOPE_SQL = f"""WITH {EVENTS_CTE}
+SELECT submission_id, policy_id, participant_id, cohort_month, paid_month, weight FROM events
+WHERE policy_id IN {SCOPE_POLICIES}"""
+
+SCOPE_FAN_OUT_SQL = f"""WITH {EVENTS_CTE}
+SELECT e.submission_id, e.policy_id, e.participant_id, e.cohort_month, e.paid_month, e.weight,
+       q.market_segment, q.region, q.broker
+FROM events e JOIN query_scopes q ON q.policy_id = e.policy_id AND q.query_id = {FIRST_QUERY}"""
+
+CLAIM_FREQUENCY_TRIANGLE_SCOPED_SQL = _with_cells(CLAIM_FREQUENCY_TRIANGLE_SQL, SCOPED_CELLS)
+
+CLAIM_FREQUENCY_TRIANGLE_FAN_OUT_SQL = _with_cells(CLAIM_FREQUENCY_TRIANGLE_SQL, FAN_OUT_CELLS)

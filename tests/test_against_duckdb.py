@@ -41,6 +41,8 @@ CASES = [
     (reports.validate_payment_requests, sql.VALIDATE_PAYMENT_REQUESTS_SQL),
     (reports.validate_enrollment_reports, sql.VALIDATE_ENROLLMENT_REPORTS_SQL),
     (reports.enrollment_report_upsert, sql.CURRENT_FILINGS_SQL),
+    (reports.apply_scope, sql.APPLY_SCOPE_SQL),
+    (reports.scope_fan_out, sql.SCOPE_FAN_OUT_SQL),
 ]
 
 AS_OF = "2024-03-15 00:00:00"
@@ -51,6 +53,8 @@ CLOCKED = [
     (reports.latest_diagonal, sql.LATEST_DIAGONAL_SQL),
     (reports.paid_amount_triangle, sql.PAID_AMOUNT_TRIANGLE_SQL),
     (reports.development_factors, sql.DEVELOPMENT_FACTORS_SQL),
+    (reports.claim_frequency_triangle_scoped, sql.CLAIM_FREQUENCY_TRIANGLE_SCOPED_SQL),
+    (reports.claim_frequency_triangle_fan_out, sql.CLAIM_FREQUENCY_TRIANGLE_FAN_OUT_SQL),
 ]
 
 
