@@ -176,28 +176,31 @@ RECONCILIATION_STAGES = [
 ]
 
 
-def triangle_reconciliation(payments: DataFrame, submissions: DataFrame, first: DataFrame, events: DataFrame) -> DataFrame:
+def triangle_reconciliation(payments: DataFrame, submissions: DataFrame, first: DataFrame, claims: DataFrame) -> DataFrame:
     """What survives each step from payment rows to triangle cells.
 
-    The payment-row counts come from one aggregate over the rows; the
-    first-payment and event counts are scalar subqueries over their own
-    tables. The single row is then stacked into one row per stage.
+    Two aggregates do all the counting: one over the payment rows (joined to
+    the known submissions) and one over the first payments left-joined to
+    their claims, which yields both the first-payment and the claim-event
+    counts in a single pass. The row is then stacked into one row per stage.
     """
     known = submissions.select("submission_id", F.lit(True).alias("_known"))
+    incurred = claims.filter(F.col("incurred_date").isNotNull()).select(
+        F.col("claim_id").alias("submission_id"), month_floor("incurred_date").alias("cohort_month")
+    )
+    paired = first.join(incurred, "submission_id", "left").withColumn("paid_month", month_floor("check_date"))
+    is_event = F.col("cohort_month").isNotNull()
     lag = lag_of()
 
     def weight_where(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("weight"))), F.lit(0)).cast("bigint")
+        return F.coalesce(F.sum(F.when(is_event & cond, F.col("weight"))), F.lit(0)).cast("bigint")
 
-    firsts = first.select(
-        F.struct(
-            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("w")
-        )
-    ).scalar()
-    evs = events.select(
+    events = paired.select(
         F.struct(
-            F.count(F.lit(1)).alias("n"),
-            weight_where(F.lit(True)).alias("w"),
+            F.count(F.lit(1)).alias("firsts"),
+            F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("first_weight"),
+            F.count_if(is_event).alias("events"),
+            weight_where(F.lit(True)).alias("event_weight"),
             weight_where(lag < 1).alias("before"),
             weight_where(lag.between(1, 28)).alias("inside"),
             weight_where(lag > 28).alias("after"),
@@ -213,13 +216,13 @@ def triangle_reconciliation(payments: DataFrame, submissions: DataFrame, first:
         )
         .select(
             "*",
-            firsts["n"].alias("first_payments"),
-            firsts["w"].alias("first_payment_weight"),
-            evs["n"].alias("claim_events"),
-            evs["w"].alias("event_weight"),
-            evs["before"].alias("weight_before_lag_1"),
-            evs["inside"].alias("weight_in_lags_1_28"),
-            evs["after"].alias("weight_after_lag_28"),
+            events["firsts"].alias("first_payments"),
+            events["first_weight"].alias("first_payment_weight"),
+            events["events"].alias("claim_events"),
+            events["event_weight"].alias("event_weight"),
+            events["before"].alias("weight_before_lag_1"),
+            events["inside"].alias("weight_in_lags_1_28"),
+            events["after"].alias("weight_after_lag_28"),
         )
     )
     stack = ", ".join(f"{i + 1}, '{name}', cast({name} as bigint)" for i, name in enumerate(RECONCILIATION_STAGES))

@@ -180,9 +180,7 @@ def triangle_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 def triangle_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts surviving each step from payment rows to triangle cells."""
     i = _inputs(spark, base_dir)
-    first = first_payments_of(i)
-    events = pay.claim_events(first, i.claims)
-    return diag.triangle_reconciliation(i.payment_requests, i.submissions, first, events)
+    return diag.triangle_reconciliation(i.payment_requests, i.submissions, first_payments_of(i), i.claims)
 
 
 def top_policies_by_first_payments(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
