@@ -63,18 +63,25 @@ def cumulate_cells_legacy(cells: DataFrame) -> DataFrame:
     The legacy loop numbered all cells by cohort then paid month and always
     added cell 2 to cell 1. When the first cohort has exactly one cell, that
     cell's count therefore runs on through every cell of the second cohort.
-    Otherwise the result equals ``cumulate_cells``. The leak is found with
-    scalar subqueries over the cell table, so no global ordering is needed.
+    Otherwise the result equals ``cumulate_cells``.
+
+    The leak is found with window functions over the cell table itself (one
+    row per cohort and paid month, a calendar-bounded table), so the claim
+    path beneath it runs once.
     """
-    first = cells.select(F.min("cohort_month")).scalar()
-    second = cells.filter(F.col("cohort_month") > first).select(F.min("cohort_month")).scalar()
-    head = cells.filter(F.col("cohort_month") == first)
-    leak = head.select(
-        F.when(F.count(F.lit(1)) == 1, F.sum("claims")).otherwise(F.lit(0)).cast("bigint")
-    ).scalar()
-    plain = cumulate_cells(cells)
-    bump = F.when(F.col("cohort_month") == second, leak).otherwise(F.lit(0)).cast("bigint")
-    return plain.withColumn("cumulative", (F.col("cumulative") + bump).cast("bigint"))
+    everything = Window.partitionBy(F.lit(0))
+    ranked = cumulate_cells(cells).select(
+        "*",
+        F.dense_rank().over(Window.orderBy("cohort_month")).alias("_cohort_rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("cohort_month")).alias("_cells"),
+    )
+    leak = F.max(
+        F.when((F.col("_cohort_rank") == 1) & (F.col("_cells") == 1), F.col("claims"))
+    ).over(everything)
+    bump = F.when(F.col("_cohort_rank") == 2, F.coalesce(leak, F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    return ranked.select(
+        "cohort_month", "paid_month", "claims", (F.col("cumulative") + bump).cast("bigint").alias("cumulative")
+    )
 
 
 def rate_per_exposure(

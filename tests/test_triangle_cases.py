@@ -74,6 +74,7 @@ def test_null_tier_gives_null_lives_and_zero_cells(spark):
 
 def test_scope_once_or_fan_out(spark):
     i = inputs_of(spark, golden_rows())
+    # A made-up saved query 1 that lists policy 1 twice.
     scopes = spark.createDataFrame(
         [(1, 1, "A", "North", "B", dt.datetime(2020, 1, 1))] * 2, SCHEMAS["query_scopes"]
     )
