@@ -9,9 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runoff.llm.bpe_lexicon import encode_corpus
 from runoff.llm.content_sort import content_sort_groups
+from runoff.llm.kd_tree import kd_shards
+from runoff.llm.mixing import mix_sources
 from runoff.llm.shared import read_table
 
 
@@ -29,3 +32,17 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are equal apart from white space, and the one that stays of each."""
     return content_sort_groups(read_table(spark, folder, "documents"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals the documents into 40 shards of near-equal bytes by source, language and length."""
+    dealt = kd_shards(read_table(spark, folder, "documents"), ["source", "lang", "n_chars"], shards=40)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes, with sources weighing 3, 1, 2, repeating."""
+    weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("ordinal") % 3 + 1)
+    return mix_sources(read_table(spark, folder, "documents"), weight)

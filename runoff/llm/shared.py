@@ -8,13 +8,15 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_CHARS = r"\x20\x09-\x0D"
 
+#: Pieces over which ``running_start`` deals a group.
+PIECES = 1024
 #: Applications whose executors have this package.
 _SENT: set[str] = set()
 
@@ -100,3 +102,27 @@ def text_of(column: str) -> Column:
 def field(df: DataFrame, source: str, name: str) -> T.StructField:
     """Column ``source`` of ``df`` as a nullable field called ``name``."""
     return T.StructField(name, df.schema[source].dataType, True)
+
+
+def running_start(rows: DataFrame, group: str, order: str, amount: Column, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``amount`` over the rows before a row in its group, in a shuffled order.
+
+    ``order`` is a column of random longs. A group of any size is dealt over
+    ``PIECES`` pieces: their sums give where each piece starts, and a window
+    runs inside each piece. ``group`` has no nulls.
+    """
+    pieces = rows.withColumn("piece", F.pmod(F.shiftright(order, 7), F.lit(PIECES)).cast("int")).withColumn("amount", amount)
+    before = Window.partitionBy(group).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        pieces.groupBy(group, "piece")
+        .agg(F.sum("amount").alias("piece_amount"))
+        .withColumn("piece_start", F.coalesce(F.sum("piece_amount").over(before), F.lit(0)))
+        .drop("piece_amount")
+    )
+    inside = Window.partitionBy(group, "piece").orderBy(order, *(c for c in ("id",) if c in rows.columns))
+    own = F.coalesce(F.sum("amount").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        pieces.join(starts, [group, "piece"])
+        .withColumn(name, (F.col("piece_start") + own).cast("long"))
+        .drop("piece", "amount", "piece_start")
+    )
