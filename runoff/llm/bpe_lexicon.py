@@ -15,6 +15,7 @@ import io
 import json
 from collections import Counter
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,15 @@ from runoff.llm.shared import Scratch, field, text_of
 #: How byte-level tokenizers split a text into words. Characters that Unicode added since 2024 may fall
 #: into another class than in older tokenizer builds.
 WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Characters of documents that are split into words at a time, and words that a task remembers.
-SLICE_CHARS, REMEMBERED = 500_000, 400_000
+SLICE_CHARS, REMEMBERED = 500_000, 1_000_000
 #: Longer words are never put into the lexicon.
 LEXICON_WORD_BYTES = 48
+#: Stands for the rank and id of neighbours that no rule joins.
+NO_RULE = (1 << 60, -1)
 
 
 def byte_symbols() -> dict[str, int]:
@@ -69,13 +72,24 @@ class ByteBpe:
         self.token_bytes |= {i: content.encode() for content, i in self.added.items()}
 
     def merge(self, word: bytes) -> list[int]:
-        """Ids of one word: joins the neighbours of lowest rank, the leftmost first, until none can be joined.
-
-        A heap of candidate pairs keeps very long words at n log n steps.
-        """
+        """Ids of one word: joins the neighbours of lowest rank, the leftmost first, until none can be joined."""
         ids = [self.byte_ids[b] for b in word]
-        if len(ids) < 2:
-            return ids
+        if len(ids) > LEXICON_WORD_BYTES:
+            return self._merge_long(ids)
+        rule = self.merges.get
+        rules = [rule(pair, NO_RULE) for pair in zip(ids, ids[1:])]
+        while rules and (best := min(rules)) is not NO_RULE:
+            i = rules.index(best)
+            ids[i : i + 2] = [best[1]]
+            del rules[i]
+            if i:
+                rules[i - 1] = rule((ids[i - 1], best[1]), NO_RULE)
+            if i < len(rules):
+                rules[i] = rule((best[1], ids[i + 1]), NO_RULE)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same by a heap of candidate pairs, so that very long words take n log n steps."""
         rule, n = self.merges.get, len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(*r, i) for i in range(n - 1) if (r := rule((ids[i], ids[i + 1])))]
@@ -195,7 +209,7 @@ def _rules(definition: str) -> ByteBpe:
 @lru_cache(maxsize=2)
 def _remembered(definition: str, lexicon: str) -> tuple[Lexicon, dict[str, bytes]]:
     """The lexicon and the words that this worker has met, as ids of 4 bytes each."""
-    added = {token: np.uint32(i).tobytes() for token, i in _rules(definition).added.items()}
+    added = {token: pack("<I", i) for token, i in _rules(definition).added.items()}
     return Lexicon(SparkFiles.get(lexicon)), added
 
 
@@ -267,7 +281,7 @@ def encode_corpus(
             found = frequent.find(list(by_bytes))
             for own, word in by_bytes.items():
                 ids = found[own] if own in found else bpe.merge(own)
-                known[word] = np.asarray(ids, "<u4").tobytes()
+                known[word] = pack(f"<{len(ids)}I", *ids)
 
         for batch in batches:
             out = {"n_tokens": [], "ids": [], "ids_sha256": [], "decoded_sha256": []}
@@ -275,7 +289,7 @@ def encode_corpus(
                 split = [bpe.words(text) for text in texts]
                 if len(known) > REMEMBERED:
                     known.clear()
-                    known.update({token: np.uint32(i).tobytes() for token, i in bpe.added.items()})
+                    known.update({token: pack("<I", i) for token, i in bpe.added.items()})
                 learn(set().union(*split).difference(known))
                 for own in split:
                     data = b"".join(map(known.__getitem__, own))
