@@ -15,7 +15,10 @@ from runoff.llm.bpe_lexicon import encode_corpus
 from runoff.llm.content_sort import content_sort_groups
 from runoff.llm.kd_tree import kd_shards
 from runoff.llm.mixing import mix_sources
+from runoff.llm.robust_outliers import quality_verdicts
+from runoff.llm.secret_owners import secret_spans
 from runoff.llm.shared import read_table
+from runoff.llm.warc import archive_pages
 
 
 def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -46,3 +49,18 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes, with sources weighing 3, 1, 2, repeating."""
     weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("ordinal") % 3 + 1)
     return mix_sources(read_table(spark, folder, "documents"), weight)
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document and whether it stays."""
+    return quality_verdicts(read_table(spark, folder, "documents"))
+
+
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document, with those that only their source has."""
+    return secret_spans(read_table(spark, folder, "documents"))
+
+
+def archive_and_read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it is read back from the archives written of all pages."""
+    return archive_pages(read_table(spark, folder, "pages"))
