@@ -159,6 +159,6 @@ def content_sort_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that ``content_sort_groups`` keeps, with all their columns."""
-    kept = content_sort_groups(docs, id_col, text_col).where("kept").select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """The documents that ``content_sort_groups`` keeps, with all their columns; of repeated rows, one."""
+    kept = content_sort_groups(docs, id_col, text_col).where("kept").select(id_col)
+    return docs.join(kept, id_col, "left_semi").dropDuplicates()

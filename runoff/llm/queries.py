@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.llm.bpe_lexicon import encode_corpus
 from runoff.llm.content_sort import content_sort_groups
 from runoff.llm.kd_tree import kd_shards
+from runoff.llm.minmax_hash import near_duplicate_components
 from runoff.llm.mixing import mix_sources
 from runoff.llm.robust_outliers import quality_verdicts
 from runoff.llm.secret_owners import secret_spans
@@ -27,6 +28,11 @@ def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.js
         return file.read()
 
 
+def source_weight() -> Column:
+    """Weights 3, 1, 2, repeating, for sources in the order of their names."""
+    return F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("ordinal") % 3 + 1)
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them."""
     return encode_corpus(read_table(spark, folder, "documents"), tokenizer_definition(), with_ids=False)
@@ -47,8 +53,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes, with sources weighing 3, 1, 2, repeating."""
-    weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("ordinal") % 3 + 1)
-    return mix_sources(read_table(spark, folder, "documents"), weight)
+    return mix_sources(read_table(spark, folder, "documents"), source_weight())
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +69,8 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def archive_and_read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as it is read back from the archives written of all pages."""
     return archive_pages(read_table(spark, folder, "pages"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.85 over three-word shingles."""
+    return near_duplicate_components(read_table(spark, folder, "documents"), words=3, threshold=0.85)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 
-from runoff.llm.shared import SPACE_CHARS
-
-WORD = re.compile(f"[^{SPACE_CHARS}]+")
 SYMBOLS, SPACES, WINDOW = "#*$%&|<>", " \t\n\v\f\r", 8
 #: An odd multiplier for hashing windows of words.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def repeated_words(words: list[str]) -> int:
+def words_of(text: str) -> list[bytes]:
+    """Words in UTF-8; bytes are split at the six ASCII white spaces only."""
+    return text.encode().split()
+
+
+def repeated_words(words: list[bytes]) -> int:
     """How many words lie in windows of 8 words that occur twice or more."""
     n = len(words) - WINDOW + 1
     if n < 2:
@@ -36,7 +36,7 @@ def repeated_words(words: list[str]) -> int:
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
     """Words, characters in words, symbols, repeated lines and repeated words of a text."""
-    words = WORD.findall(text)
+    words = words_of(text)
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     return (
         len(words),
