@@ -16,6 +16,7 @@ from runoff.llm.content_sort import content_sort_groups
 from runoff.llm.kd_tree import kd_shards
 from runoff.llm.minmax_hash import near_duplicate_components
 from runoff.llm.mixing import mix_sources
+from runoff.llm.repeated_passages import remove_repeated
 from runoff.llm.robust_outliers import quality_verdicts
 from runoff.llm.secret_owners import secret_spans
 from runoff.llm.shared import read_table
@@ -74,3 +75,8 @@ def archive_and_read_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.85 over three-word shingles."""
     return near_duplicate_components(read_table(spark, folder, "documents"), words=3, threshold=0.85)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages of 400 bytes that occur more than once."""
+    return remove_repeated(read_table(spark, folder, "documents"))
