@@ -113,7 +113,7 @@ def forecast_cells(counts: DataFrame, factors: DataFrame, exposure: DataFrame, p
     ``n(c, L)`` times the factors of lags ``L`` to ``k - 1``. Cohorts with no
     visible lag start from their observed count at lag 1 and develop from
     there. Rates are per ``per`` member-months, or the count itself when the
-    cohort has no exposure row.
+    cohort has no exposure row; unknown lives give no rate.
     """
     f = F.coalesce(F.col("factor"), F.lit(1.0))
     head = Window.orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -131,14 +131,13 @@ def forecast_cells(counts: DataFrame, factors: DataFrame, exposure: DataFrame, p
         base.join(start, ["cohort_month", "_from"], "left")
         .join(cum, "lag", "left")
         .join(cum.select(F.col("lag").alias("_from"), F.col("_cum").alias("_cum_from")), "_from", "left")
-        .join(F.broadcast(_lives(exposure)), "cohort_month", "left")
+        .join(F.broadcast(_lives(exposure).withColumn("_exposed", F.lit(True))), "cohort_month", "left")
     )
     hidden = ~F.col("visible")
     claims = F.when(hidden & (F.col("lag") > F.col("_from")), F.col("_start") * F.col("_cum") / F.col("_cum_from")).otherwise(
         F.col("n").cast("double")
     )
-    has_exposure = F.col("lives").isNotNull()
-    rate = F.when(F.col("lives") > 0, claims / F.col("lives") * F.lit(float(per))).when(~has_exposure, claims)
+    rate = F.when(F.col("lives") > 0, claims / F.col("lives") * F.lit(float(per))).when(F.col("_exposed").isNull(), claims)
     return joined.select(
         "cohort_month",
         F.col("lag").cast("int").alias("lag"),

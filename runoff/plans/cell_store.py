@@ -130,9 +130,14 @@ class CellStore:
         cells.write.mode("overwrite").parquet(posixpath.join(path, "cells"))
         log.coalesce(1).write.mode("overwrite").parquet(posixpath.join(path, "log"))
 
-    def merge(self, payments: DataFrame, submissions: DataFrame, claims: DataFrame, label: str) -> bool:
-        """Merges payment rows under ``label``; returns False if that label was merged before."""
+    def merge(self, payments: DataFrame, submissions: DataFrame, claims: DataFrame, label: str, start: CellStore | None = None) -> bool:
+        """Merges payment rows under ``label``; returns False if that label was merged before.
+
+        A store without versions begins with what ``start`` has.
+        """
         version, best, cells, log = self.latest()
+        if version is None and start is not None:
+            _, best, cells, _ = start.latest()
         if label in {r["load"] for r in log.collect()}:
             return False
         candidates = payment_candidates(payments, submissions)

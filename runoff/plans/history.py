@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ from runoff.plans import storage
 from runoff.plans.triangle import Inputs, long_triangle
 
 LONG_COLUMNS = ["cohort_month", "lag", "lives", "value"]
+SNAPSHOT_SCHEMA = "snapshot_at timestamp_ntz, cohort_month date, lag int, lives bigint, value decimal(10,2)"
 SNAPSHOT_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
 def source_key(base_dir: str) -> str:
     """A short stable key of an input folder, so stored state of different sources never mixes."""
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    has_scheme = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", base_dir)
+    return hashlib.sha1((base_dir.rstrip("/") if has_scheme else os.path.abspath(base_dir)).encode()).hexdigest()[:12]
 
 
 def known_at(inputs: Inputs, cutoff) -> Inputs:
@@ -90,14 +93,13 @@ def _snapshot_rows(long: DataFrame, at: dt.datetime) -> DataFrame:
     return long.select(
         F.lit(at).cast("timestamp_ntz").alias("snapshot_at"),
         *LONG_COLUMNS,
-        F.lit(at.strftime(SNAPSHOT_FORMAT)).alias("snapshot"),
     )
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    if not storage.exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+def read_history(spark: SparkSession, path: str, moments: list[dt.datetime] | None = None) -> DataFrame:
+    """Stored snapshots of the given moments, by default all."""
+    keys = None if moments is None else [t.strftime(SNAPSHOT_FORMAT) for t in moments]
+    return storage.read_snapshots(spark, path, SNAPSHOT_SCHEMA, keys)
 
 
 def triangle_snapshot_write(spark: SparkSession, inputs: Inputs, path: str, as_of=None) -> DataFrame:
@@ -107,9 +109,8 @@ def triangle_snapshot_write(spark: SparkSession, inputs: Inputs, path: str, as_o
     are. Returns the stored snapshot.
     """
     at = _moment(as_of)
-    storage.write_snapshot(_snapshot_rows(long_triangle(inputs, at), at), path, "snapshot")
-    stored = spark.read.parquet(path).filter(F.col("snapshot") == at.strftime(SNAPSHOT_FORMAT))
-    return stored.select("snapshot_at", *LONG_COLUMNS)
+    storage.write_snapshot(_snapshot_rows(long_triangle(inputs, at), at), path, at.strftime(SNAPSHOT_FORMAT))
+    return read_history(spark, path, [at])
 
 
 def month_ends(first_month: dt.date, last_month: dt.date) -> list[dt.datetime]:
@@ -129,19 +130,13 @@ def triangle_snapshots_by_month(
     """Month-end triangles as known at each month end, appended to the history at ``path``.
 
     Snapshots already stored are skipped, so a restart resumes at the first
-    missing month; each month is written as a whole partition.
+    missing month; a month without cells is stored as an empty one.
     """
     cutoffs = month_ends(first_month, last_month)
-    done = storage.snapshot_keys(spark, path, "snapshot")
+    done = storage.snapshot_folders(spark, path)
     for t in cutoffs:
         key = t.strftime(SNAPSHOT_FORMAT)
         if key in done:
             continue
-        storage.write_snapshot(_snapshot_rows(triangle_as_known_at(inputs, t), t), path, "snapshot")
-    keys = [t.strftime(SNAPSHOT_FORMAT) for t in cutoffs]
-    stored = read_history(spark, path)
-    if stored is None:
-        return spark.createDataFrame(
-            [], "snapshot_at timestamp_ntz, cohort_month date, lag int, lives bigint, value decimal(10,2)"
-        )
-    return stored.filter(F.col("snapshot").isin(keys)).select("snapshot_at", *LONG_COLUMNS)
+        storage.write_snapshot(_snapshot_rows(triangle_as_known_at(inputs, t), t), path, key)
+    return read_history(spark, path, cutoffs)

@@ -428,9 +428,10 @@ INPUT_TABLES = (
 
 
 def load_input_tables(spark: SparkSession, base_dir: str, prefix: str = "input_") -> DataFrame:
-    """Loads the seven input files into stored tables with their declared schemas.
+    """Loads the seven input files into named tables with their declared schemas.
 
-    Every file's schema is checked before anything is written, so a
+    The session's catalog then has each table under ``prefix`` and its name,
+    replacing the previous load. Every file's schema is checked before anything is written, so a
     mismatch stops the job with no table changed. Rows are kept as given.
     Returns one row per table with the number of rows written.
     """
@@ -438,6 +439,9 @@ def load_input_tables(spark: SparkSession, base_dir: str, prefix: str = "input_"
     counts = []
     for name, df in frames.items():
         written = storage.replace_table(spark, df, f"{prefix}{name}")
+        location = written.inputFiles()[0].rpartition("/")[0]
+        spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
+        spark.catalog.createTable(f"{prefix}{name}", path=location, source="parquet", schema=df.schema)
         counts.append(written.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows")))
     result = counts[0]
     for c in counts[1:]:
@@ -623,15 +627,13 @@ def incremental_cells_upsert(spark: SparkSession, base_dir: str, t0=None, t1=Non
     i = _inputs(spark, base_dir)
     lo, hi = as_of_literal(t0), as_of_literal(t1)
     root = storage.state_path(spark, "cell_stores", f"{source_key(base_dir)}_{str(t0).replace(' ', 'T')}")
-    store = CellStore(spark, root)
-    store.merge(i.payment_requests.filter(F.col("created_at") < lo), i.submissions, i.claims, "before")
-    store.merge(
-        i.payment_requests.filter((F.col("created_at") >= lo) & (F.col("created_at") < hi)),
-        i.submissions,
-        i.claims,
-        f"load {t0} to {t1}",
-    )
-    return store.cells()
+    before = CellStore(spark, root)
+    before.merge(i.payment_requests.filter(F.col("created_at") < lo), i.submissions, i.claims, "before")
+    # Loads that start at one time may overlap, so each is merged into what was there before all of them.
+    after = CellStore(spark, f"{root}_to_{str(t1).replace(' ', 'T')}")
+    load = i.payment_requests.filter((F.col("created_at") >= lo) & (F.col("created_at") < hi))
+    after.merge(load, i.submissions, i.claims, "load", start=before)
+    return after.cells()
 
 
 def streaming_first_payment_cells(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,7 @@ readers take the newest committed version. A job stopped midway therefore
 leaves the previous version in place, and a job may read a table while
 writing its next version.
 
-History tables are one Parquet dataset partitioned by snapshot; a snapshot
-is replaced with dynamic partition overwrite, which stages the new files and
-swaps the partition in at commit.
+A history is a folder with one such table for each snapshot.
 """
 
 from __future__ import annotations
@@ -25,9 +23,12 @@ from pyspark.sql.types import StructType
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for stored results: ``spark.checkpoint.dir``, else the warehouse."""
+    """The shared folder for stored results: ``spark.checkpoint.dir``, or in a local session the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root
 
@@ -41,13 +42,6 @@ def table_root(spark: SparkSession, name: str) -> str:
     return state_path(spark, "tables", name)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Points ``DataFrame.checkpoint`` at the shared folder when it has no folder yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(state_path(spark, "checkpoints"))
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -59,6 +53,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)
@@ -94,24 +93,34 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def history_root(spark: SparkSession, name: str) -> str:
     return state_path(spark, "history", name)
 
 
-def write_snapshot(df: DataFrame, path: str, partition: str) -> None:
-    """Replaces only the ``partition`` values present in ``df`` in the dataset at ``path``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+def write_snapshot(df: DataFrame, path: str, key: str) -> None:
+    """Replaces the rows of snapshot ``key`` in the history at ``path``, also with none.
+
+    They go to a new folder, which counts from Spark's commit marker on.
+    """
+    df.write.parquet(posixpath.join(path, key, f"v{time.time_ns():020d}"))
+
+
+def snapshot_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Newest committed folder of each snapshot in the history at ``path``."""
+    found = {}
+    for key in list_folders(spark, path):
+        for version in reversed(list_folders(spark, posixpath.join(path, key))):
+            folder = posixpath.join(path, key, version)
+            if exists(spark, posixpath.join(folder, "_SUCCESS")):
+                found[key] = folder
+                break
+    return found
 
 
-def snapshot_keys(spark: SparkSession, path: str, partition: str) -> set[str]:
-    """Partition values already present in the dataset at ``path``."""
-    prefix = f"{partition}="
-    return {f[len(prefix):] for f in list_folders(spark, path) if f.startswith(prefix)}
+def read_snapshots(spark: SparkSession, path: str, schema: StructType | str, keys: list[str] | None = None) -> DataFrame:
+    """Rows of the given snapshots, by default of all; those that don't exist add none."""
+    folders = [folder for key, folder in snapshot_folders(spark, path).items() if keys is None or key in keys]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -8,11 +8,12 @@ raises before anything downstream runs.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from runoff.plans.storage import exists
 from runoff.sources.schemas import schema_of
 
 
@@ -20,13 +21,10 @@ class SchemaMismatch(ValueError):
     """A file's columns are missing or typed differently from the declaration."""
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir``: ``name.parquet`` or a ``name`` folder."""
-    single = os.path.join(base_dir, f"{name}.parquet")
-    if "://" in base_dir or os.path.exists(single):
-        return single
-    folder = os.path.join(base_dir, name)
-    return folder if os.path.exists(folder) else single
+def table_path(base_dir: str, name: str, spark: SparkSession) -> str:
+    """Location of table ``name`` under ``base_dir``, in any store: ``name.parquet`` or a ``name`` folder."""
+    single, folder = (posixpath.join(base_dir, x) for x in (f"{name}.parquet", name))
+    return folder if not exists(spark, single) and exists(spark, folder) else single
 
 
 def check_schema(found: StructType, declared: StructType, name: str = "table") -> None:
@@ -52,7 +50,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = F
     With ``validate`` the file's own schema is checked first, which reads
     only Parquet footers.
     """
-    path = table_path(base_dir, name)
+    path = table_path(base_dir, name, spark)
     declared = schema_of(name)
     if validate:
         check_schema(spark.read.parquet(path).schema, declared, name)

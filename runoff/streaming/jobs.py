@@ -15,7 +15,6 @@ import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runoff.plans import storage
 from runoff.plans.cell_store import CellStore
@@ -31,9 +30,9 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     name filter; a table stored as a folder of files is streamed whole,
     ``files_per_batch`` files per micro-batch, in file order.
     """
-    path = table_path(base_dir, name)
+    path = table_path(base_dir, name, spark)
     reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not storage.is_folder(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
     return reader.parquet(path)
@@ -104,10 +103,10 @@ def triangle_refresh(
 
     Payment batches are merged into a first-paid cell store; filing batches
     are appended, one partition per batch id, to a stored filing set (every
-    filing counts in exposure, restated and repeated ones included). After
-    every batch of either stream the triangle is rebuilt from the stored
-    cells and the exposure of the stored filings, both small compared with
-    the raw rows, and written as the table's next version.
+    filing counts in exposure, restated and repeated ones included). Once
+    both streams have caught up the triangle for ``as_of`` is built from the
+    stored cells and filings and written as the table's next version, also if
+    nothing arrived: the clock alone may show further months.
     """
     from runoff.functions.clock import as_of_literal
     from runoff.operators import exposure as exp
@@ -118,27 +117,19 @@ def triangle_refresh(
     clock = as_of_literal(as_of)
 
     def stored_filings() -> DataFrame:
-        if not storage.exists(spark, filings_path):
-            return spark.createDataFrame([], schema_of("enrollment_reports"))
-        return spark.read.schema(schema_of("enrollment_reports")).parquet(filings_path)
+        return storage.read_snapshots(spark, filings_path, schema_of("enrollment_reports"))
 
-    def rebuild() -> None:
+    def build() -> DataFrame:
         exposure = exp.exposure_by_cohort(exp.project_exposure(exp.enrollment_base(stored_filings(), policies)))
         long = long_from_cells(store.cells(), exposure, clock).select("cohort_month", "lag", "lives", "value")
-        storage.replace_table(spark, long, table)
+        return storage.replace_table(spark, long, table)
 
     def on_payments(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, submissions, claims, f"payments-{batch_id}")
-        rebuild()
 
     def on_filings(batch: DataFrame, batch_id: int) -> None:
-        storage.write_snapshot(batch.withColumn("batch", F.lit(batch_id)), filings_path, "batch")
-        rebuild()
+        storage.write_snapshot(batch, filings_path, f"batch{batch_id:012d}")
 
     run_until_caught_up(payments, on_payments, posixpath.join(state_root, "checkpoint_payments"))
     run_until_caught_up(filings, on_filings, posixpath.join(state_root, "checkpoint_filings"))
-    latest = storage.read_latest(spark, table)
-    if latest is None:
-        rebuild()
-        latest = storage.read_latest(spark, table)
-    return latest
+    return build()

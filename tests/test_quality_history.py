@@ -43,7 +43,7 @@ def test_snapshot_write_replaces_only_its_snapshot(spark, data_dir, tmp_path):
     first = history.triangle_snapshot_write(spark, i, path, a).count()
     history.triangle_snapshot_write(spark, i, path, b)
     again = history.triangle_snapshot_write(spark, i, path, a).count()
-    stored = spark.read.parquet(path)
+    stored = history.read_history(spark, path)
     assert first == again
     assert stored.filter(F.col("snapshot_at") == F.lit(a)).count() == first
     assert stored.select("snapshot_at").distinct().count() == 2
