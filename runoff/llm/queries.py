@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from runoff.llm.bpe_lexicon import encode_corpus
 from runoff.llm.content_sort import content_sort_groups
 from runoff.llm.kd_tree import kd_shards
+from runoff.llm.lm_scores import lm_scores
 from runoff.llm.minmax_hash import near_duplicate_components
 from runoff.llm.mixing import mix_sources
 from runoff.llm.repeated_passages import remove_repeated
@@ -80,3 +81,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without passages of 400 bytes that occur more than once."""
     return remove_repeated(read_table(spark, folder, "documents"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return lm_scores(read_table(spark, folder, "documents"), tokenizer_definition(), held_out)
