@@ -11,7 +11,8 @@ confirmed on the full sets:
   Their differences from the centre then overlap: more than 45% of the
   smaller one's elements are in the other. Such pairs share one of each
   document's rarest difference elements, which finds them without comparing
-  all members of a bucket.
+  all members of a bucket. Their differences from the centre also tell how
+  many elements they share, so no text is read again.
 """
 
 from __future__ import annotations
@@ -88,36 +89,39 @@ def _signatures(words: int, bands: int):
 
 
 def _compare(words: int, threshold: float):
-    """Compares the full sets of each pair: whether they are linked, and how ``b`` differs from ``a``."""
+    """Compares the full sets of each pair: whether they are linked, the size of ``b``, and how it differs from ``a``."""
 
     def compare(batches):
         sets = lru_cache(maxsize=64)(lambda text: shingle_set(text, words))
         for batch in batches:
-            linked, off = [], []
+            linked, sizes, off = [], [], []
             for a, b in zip(batch.column("text_a"), batch.column("text_b")):
                 first, second = sets(a.as_py()), shingle_set(b.as_py(), words)
                 apart = np.setxor1d(first, second, assume_unique=True)
                 both = (len(first) + len(second) - len(apart)) // 2
                 linked.append(100 * both >= round(100 * threshold) * (both + len(apart)))
+                sizes.append(len(second))
                 off.append(apart.view(np.int64))
             yield pa.RecordBatch.from_pydict({
-                "a": batch.column("a"), "b": batch.column("b"), "linked": pa.array(linked, pa.bool_()), "off": pa.array(off, pa.list_(pa.int64())),
+                "a": batch.column("a"), "b": batch.column("b"), "linked": pa.array(linked, pa.bool_()),
+                "size": pa.array(sizes, pa.int64()), "off": pa.array(off, pa.list_(pa.int64())),
             })
 
     return compare
 
 
-def _pairs_off_centre(compared: DataFrame, threshold: float) -> DataFrame:
-    """Pairs around one centre that may be linked though one of them isn't linked with the centre.
+def _links_off_centre(compared: DataFrame, threshold: float) -> DataFrame:
+    """Linked pairs around one centre of which one isn't linked with the centre.
 
     For x off the centre and any y, a link needs x to have more than
     (1 - t) / 2 of y's difference, t = (1 - threshold) / (1 + threshold). So one of y's rarest elements, a
-    little more than half of them, must be in x's difference.
+    little more than half of them, must be in x's difference. A pair's own difference is at least that of their
+    differences' sizes, which rules out many before the elements are compared.
     """
     t = (1 - threshold) / (1 + threshold)
     around = compared.groupBy("a").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("off_centre"))
     around = around.where("members > 1 and off_centre > 0").select("a")
-    elements = compared.join(around, "a").select("a", "b", "linked", F.size("off").alias("n_off"), F.explode("off").alias("element"))
+    elements = compared.join(around, "a").select("a", "b", "linked", "size", F.size("off").alias("n_off"), F.explode("off").alias("element"))
     shared = elements.groupBy("a", "element").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("far")).where("n > 1 and far > 0")
     shared = elements.join(shared, ["a", "element"])
     own = Window.partitionBy("a", "b")
@@ -125,15 +129,19 @@ def _pairs_off_centre(compared: DataFrame, threshold: float) -> DataFrame:
         shared.withColumn("rank", F.row_number().over(own.orderBy("n", "element")))
         .withColumn("alone", F.col("n_off") - F.count("*").over(own))
         .where(F.col("alone") + F.col("rank") <= F.floor(F.col("n_off") * (1 + t) / 2) + 1)
-        .select("a", "element", F.col("b").alias("y"))
-    )
-    far = shared.where(~F.col("linked")).select("a", "element", F.col("b").alias("x"))
-    return (
-        rarest.join(far, ["a", "element"])
-        .where("x != y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
+        .select("a", "element", F.col("b").alias("y"), F.col("size").alias("size_y"), F.col("n_off").alias("n_y"))
     )
+    far = shared.where(~F.col("linked")).select("a", "element", F.col("b").alias("x"), F.col("size").alias("size_x"), F.col("n_off").alias("n_x"))
+    # Linked sets differ in at most t of the sum of their sizes; the margin is for rounding.
+    most = t * (F.col("size_x") + F.col("size_y")) + 1e-6
+    pairs = rarest.join(far, ["a", "element"]).where("x != y").where(F.abs(F.col("n_x") - F.col("n_y")) <= most)
+    pairs = pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("a").alias("a"))
+    for side in ("x", "y"):
+        pairs = pairs.join(compared.select("a", F.col("b").alias(side), F.col("size").alias(f"size_{side}"), F.col("off").alias(f"off_{side}")), ["a", side])
+    apart = F.size("off_x") + F.size("off_y") - 2 * F.size(F.array_intersect("off_x", "off_y"))
+    sizes = F.col("size_x") + F.col("size_y")
+    # Half of sizes - apart is in both sets, half of sizes + apart in either.
+    return pairs.where(100 * (sizes - apart) >= round(100 * threshold) * (sizes + apart)).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def near_duplicate_components(
@@ -169,15 +177,11 @@ def near_duplicate_components(
     firsts = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(central.select("node"), "node", "left_semi")
     texts = scratch.store(rows.join(firsts, "id").dropDuplicates(["node"]).select("node", "text"), "texts")
 
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        both = both.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        shape = "a binary, b binary, linked boolean, off array<long>"
-        return scratch.store(both.select("a", "b", "text_a", "text_b").mapInArrow(_compare(words, threshold), shape), name)
-
-    first = compared(pairs, "first")
-    second = compared(_pairs_off_centre(first, threshold), "second")
-    links = first.where("linked").select("a", "b").union(second.where("linked").select("a", "b"))
+    both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    both = both.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    shape = "a binary, b binary, linked boolean, size long, off array<long>"
+    compared = scratch.store(both.select("a", "b", "text_a", "text_b").mapInArrow(_compare(words, threshold), shape), "compared")
+    links = compared.where("linked").select("a", "b").union(_links_off_centre(compared, threshold))
     labels = connected_components(links, scratch)
     labelled = signed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).select("id", "n_shingles", "label")
     labelled = scratch.store(labelled, "labelled")
