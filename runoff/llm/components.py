@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from runoff.llm.shared import Scratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, name: str = "graph") -> DataFrame:
     """Labels each node of ``links`` (``a``, ``b``) with the smallest node of its component: ``node``, ``label``.
 
     Each round takes the smallest label among neighbours and then the label of
     that label, so paths shorten by half or more. Rounds are stored, and only
     a count of changes reaches the driver. A node may have any number of links.
+    ``name`` tells the midway tables of several graphs apart.
     """
-    both = scratch.store(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = scratch.store(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels0")
+    both = scratch.store(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{name}-links")
+    labels = scratch.store(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), f"{name}0")
     step = 0
     while True:
         near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
@@ -25,10 +26,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         step += 1
         found = scratch.store(
             lower.join(next_label, "lower").select("node", F.least("lower", "farther").alias("label"), F.col("label").alias("old")),
-            f"labels{step}",
+            f"{name}{step}",
         )
         changed = found.where("label != old").limit(1).count()
-        scratch.drop(f"labels{step - 1}")
+        scratch.drop(f"{name}{step - 1}")
         labels = found.drop("old")
         if not changed:
             return labels

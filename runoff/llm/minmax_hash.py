@@ -8,11 +8,11 @@ confirmed on the full sets:
 * Documents with equal sets count as one from the start.
 * In each bucket all members are compared with one, the most central.
 * Two members can also be linked if one of them isn't linked with the centre.
-  Their differences from the centre then overlap: more than 45% of the
-  smaller one's elements are in the other. Such pairs share one of each
-  document's rarest difference elements, which finds them without comparing
-  all members of a bucket. Their differences from the centre also tell how
-  many elements they share, so no text is read again.
+  They then have a shingle in common that the centre lacks or, if one is much
+  smaller, both lack a shingle that the centre has. Only pairs that links
+  with centres have not joined yet are looked for, by the rarest of these
+  shingles. Differences from the centre also tell how many shingles a pair
+  shares, so no text is read again.
 """
 
 from __future__ import annotations
@@ -89,59 +89,75 @@ def _signatures(words: int, bands: int):
 
 
 def _compare(words: int, threshold: float):
-    """Compares the full sets of each pair: whether they are linked, the size of ``b``, and how it differs from ``a``."""
+    """Compares the full sets of each pair: whether they are linked, the size of ``b``, what it has more and less than ``a``."""
 
     def compare(batches):
         sets = lru_cache(maxsize=64)(lambda text: shingle_set(text, words))
         for batch in batches:
-            linked, sizes, off = [], [], []
+            linked, sizes, more, less = [], [], [], []
             for a, b in zip(batch.column("text_a"), batch.column("text_b")):
                 first, second = sets(a.as_py()), shingle_set(b.as_py(), words)
-                apart = np.setxor1d(first, second, assume_unique=True)
-                both = (len(first) + len(second) - len(apart)) // 2
-                linked.append(100 * both >= round(100 * threshold) * (both + len(apart)))
+                more.append(np.setdiff1d(second, first, assume_unique=True).view(np.int64))
+                less.append(np.setdiff1d(first, second, assume_unique=True).view(np.int64))
+                both, either = len(second) - len(more[-1]), len(first) + len(more[-1])
+                linked.append(100 * both >= round(100 * threshold) * either)
                 sizes.append(len(second))
-                off.append(apart.view(np.int64))
             yield pa.RecordBatch.from_pydict({
-                "a": batch.column("a"), "b": batch.column("b"), "linked": pa.array(linked, pa.bool_()),
-                "size": pa.array(sizes, pa.int64()), "off": pa.array(off, pa.list_(pa.int64())),
+                "a": batch.column("a"), "b": batch.column("b"), "linked": pa.array(linked, pa.bool_()), "size": pa.array(sizes, pa.int64()),
+                "more": pa.array(more, pa.list_(pa.int64())), "less": pa.array(less, pa.list_(pa.int64())),
             })
 
     return compare
 
 
-def _links_off_centre(compared: DataFrame, threshold: float) -> DataFrame:
-    """Linked pairs around one centre of which one isn't linked with the centre.
+def _links_off_centre(compared: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Links around a centre between documents with different ``labels``.
 
-    For x off the centre and any y, a link needs x to have more than
-    (1 - t) / 2 of y's difference, t = (1 - threshold) / (1 + threshold). So one of y's rarest elements, a
-    little more than half of them, must be in x's difference. A pair's own difference is at least that of their
-    differences' sizes, which rules out many before the elements are compared.
+    One of the two, x, isn't linked with the centre, as else both have its label. With
+    t = (1 - threshold) / (1 + threshold), linked sets differ in at most t of the sum of their sizes. If x and y
+    share nothing that x has more than the centre, they differ in at least 2 * more(x) + size(y) - size(x). So y must share
+    some of that unless its size is at most ``edge`` = ((1 + t) * size(x) - 2 * more(x)) / (1 - t), which is below the
+    centre's size. A y that small must lack something that x lacks too, by the same count from the other side.
+
+    Linked sets also lack at most 1 - threshold of each other's elements. So the rarest element that they share
+    is among as many of the rarest ones of each, and one more. Elements with one label only come first in that order, since
+    no pair sought shares them.
     """
     t = (1 - threshold) / (1 + threshold)
-    around = compared.groupBy("a").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("off_centre"))
-    around = around.where("members > 1 and off_centre > 0").select("a")
-    elements = compared.join(around, "a").select("a", "b", "linked", "size", F.size("off").alias("n_off"), F.explode("off").alias("element"))
-    shared = elements.groupBy("a", "element").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("far")).where("n > 1 and far > 0")
-    shared = elements.join(shared, ["a", "element"])
-    own = Window.partitionBy("a", "b")
+    members = compared.join(labels.withColumnRenamed("node", "b"), "b", "left").withColumn("label", F.coalesce("label", "b"))
+    sides = F.explode(F.array(F.struct(F.lit(True).alias("has"), F.col("more").alias("all")), F.struct(F.lit(False).alias("has"), F.col("less").alias("all"))))
+    edge = ((1 + t) * F.col("size") - 2 * F.size("more")) / (1 - t) + 1e-6
+    apart = (F.size("more") + F.size("less")).alias("apart")
+    elements = members.select("a", "b", "linked", "size", "label", edge.alias("edge"), apart, sides.alias("side"))
+    elements = elements.select("*", "side.has", F.size("side.all").alias("n_all"), F.explode("side.all").alias("element")).drop("side")
+    shared = elements.groupBy("a", "has", "element").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.every("linked").alias("near"))
+    shared = elements.join(shared.where("low != high and not near").drop("low", "high", "near"), ["a", "has", "element"])
+    own = Window.partitionBy("a", "b", "has")
+    # What x lacks of y is a part of y's size, which is at most size(x) / threshold.
+    most = (1 - threshold) * F.col("size") / F.when(F.col("has"), 1.0).otherwise(threshold)
     rarest = (
-        shared.withColumn("rank", F.row_number().over(own.orderBy("n", "element")))
-        .withColumn("alone", F.col("n_off") - F.count("*").over(own))
-        .where(F.col("alone") + F.col("rank") <= F.floor(F.col("n_off") * (1 + t) / 2) + 1)
-        .select("a", "element", F.col("b").alias("y"), F.col("size").alias("size_y"), F.col("n_off").alias("n_y"))
+        shared.withColumn("rank", F.row_number().over(own.orderBy("n", "element")) + F.col("n_all") - F.count("*").over(own))
+        .where(F.col("rank") <= F.floor(most + 1e-6) + 1)
+        .select("a", "has", "element", "b", "linked", "size", "label", "edge", "apart")
+    )
+    x, y = rarest.where(~F.col("linked")).alias("x"), rarest.alias("y")
+    sizes = F.col("x.size") + F.col("y.size")
+    pairs = x.join(
+        y,
+        (F.col("x.a") == F.col("y.a")) & (F.col("x.has") == F.col("y.has")) & (F.col("x.element") == F.col("y.element"))
+        & (F.col("x.label") != F.col("y.label")) & (F.col("x.has") == (F.col("y.size") > F.col("x.edge")))
+        & (F.abs(F.col("x.apart") - F.col("y.apart")) <= t * sizes + 1e-6) & (F.abs(F.col("x.size") - F.col("y.size")) <= t * sizes + 1e-6),
     )
-    far = shared.where(~F.col("linked")).select("a", "element", F.col("b").alias("x"), F.col("size").alias("size_x"), F.col("n_off").alias("n_x"))
-    # Linked sets differ in at most t of the sum of their sizes; the margin is for rounding.
-    most = t * (F.col("size_x") + F.col("size_y")) + 1e-6
-    pairs = rarest.join(far, ["a", "element"]).where("x != y").where(F.abs(F.col("n_x") - F.col("n_y")) <= most)
-    pairs = pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("a").alias("a"))
+    pairs = pairs.groupBy(F.least("x.b", "y.b").alias("x"), F.greatest("x.b", "y.b").alias("y")).agg(F.min("x.a").alias("a"))
     for side in ("x", "y"):
-        pairs = pairs.join(compared.select("a", F.col("b").alias(side), F.col("size").alias(f"size_{side}"), F.col("off").alias(f"off_{side}")), ["a", side])
-    apart = F.size("off_x") + F.size("off_y") - 2 * F.size(F.array_intersect("off_x", "off_y"))
+        own_sets = members.select("a", F.col("b").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "more", "less", "label")))
+        pairs = pairs.join(own_sets, ["a", side])
+    common = F.size(F.array_intersect("more_x", "more_y")) + F.size(F.array_intersect("less_x", "less_y"))
+    apart = sum(F.size(f"{c}_{side}") for c in ("more", "less") for side in ("x", "y")) - 2 * common
     sizes = F.col("size_x") + F.col("size_y")
     # Half of sizes - apart is in both sets, half of sizes + apart in either.
-    return pairs.where(100 * (sizes - apart) >= round(100 * threshold) * (sizes + apart)).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    linked = 100 * (sizes - apart) >= round(100 * threshold) * (sizes + apart)
+    return pairs.where(linked).select(F.col("label_x").alias("a"), F.col("label_y").alias("b"))
 
 
 def near_duplicate_components(
@@ -179,11 +195,14 @@ def near_duplicate_components(
 
     both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     both = both.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    shape = "a binary, b binary, linked boolean, size long, off array<long>"
+    shape = "a binary, b binary, linked boolean, size long, more array<long>, less array<long>"
     compared = scratch.store(both.select("a", "b", "text_a", "text_b").mapInArrow(_compare(words, threshold), shape), "compared")
-    links = compared.where("linked").select("a", "b").union(_links_off_centre(compared, threshold))
-    labels = connected_components(links, scratch)
-    labelled = signed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).select("id", "n_shingles", "label")
+    labels = connected_components(compared.where("linked").select("a", "b"), scratch, "near")
+    # These links join labels; documents without any link are their own label.
+    joined = connected_components(_links_off_centre(compared, labels, threshold), scratch, "joined")
+    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("lowest"))
+    labelled = signed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).join(joined, "label", "left")
+    labelled = labelled.select("id", "n_shingles", F.coalesce("lowest", "label").alias("label"))
     labelled = scratch.store(labelled, "labelled")
     smallest = labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))
     return labelled.join(smallest, "label", "left").select(
