@@ -15,6 +15,7 @@ from runoff.operators import amounts
 from runoff.operators import development as dev
 from runoff.operators import payments as pay
 from runoff.operators import projection as proj
+from runoff.operators.known_cells import cells_by_month_start, first_payment_changes
 from runoff.plans.merges import current_filings
 from runoff.plans.triangle import Inputs, exposure_of, first_payments_of, long_from_cells
 from runoff.sources.tables import read_table
@@ -101,3 +102,35 @@ def policy_month_experience(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("amount", F.lit(0)).cast(amounts.AMOUNT_TYPE).alias("paid_amount"),
         exact_rate(F.coalesce("claims", F.lit(0)), F.col("members"), result_type="decimal(18,2)").alias("rate"),
     )
+
+
+def projection_backtest(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """How far past month-start projections of first-paid claims were from what the incurred months reached.
+
+    A row for each past month start and each incurred month that was still
+    developing then and has developed fully by ``as_of``. Projections use the
+    payment rows loaded before the month start, actual counts those loaded
+    before ``as_of``. All month starts are projected in one job.
+    """
+    payments, submissions, claims = (read_table(spark, base_dir, name) for name in ("payment_requests", "submissions", "claims"))
+    now, start = as_of_literal(as_of), F.col("valuation_date").cast("timestamp_ntz")
+    # The first month start that isn't before as_of: by then all payments used here are known.
+    month = month_floor(now.cast("date"))
+    last = F.when(month.cast("timestamp_ntz") == now, month).otherwise(F.add_months(month, 1))
+    changes = first_payment_changes(payments.where(F.col("created_at") < now), submissions)
+    keys = ("valuation_date",)
+    counts = proj.count_development(dev.cumulate_cells(cells_by_month_start(changes, claims, last), keys), start, keys=keys)
+    tails = proj.tail_products(proj.development_factors(counts, keys=keys), keys=keys).withColumnRenamed("lag", "latest_lag")
+    grown = F.add_months("cohort_month", dev.HORIZON).cast("timestamp_ntz") < now
+    projected = proj.latest_visible(counts, keys).where((start < now) & (F.col("latest_lag") < dev.HORIZON) & grown)
+    actual = counts.where((F.col("valuation_date") == last) & (F.col("lag") == dev.HORIZON)).select("cohort_month", F.col("n").alias("actual"))
+    claims_then = F.col("latest_claims").cast("double") * F.coalesce("tail", F.lit(1.0))
+    reached = F.coalesce("actual", F.lit(0)).cast("bigint")
+    return projected.join(tails, [*keys, "latest_lag"], "left").join(actual, "cohort_month", "left").select(
+        "valuation_date",
+        "cohort_month",
+        F.col("latest_lag").cast("int").alias("latest_lag"),
+        claims_then.alias("projected_claims"),
+        reached.alias("actual_claims"),
+        F.when(reached > 0, claims_then / reached).alias("ratio"),
+    )

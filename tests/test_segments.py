@@ -1,11 +1,17 @@
 """Reports by claim type and policy against values worked by hand from small made-up tables."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from runoff.operators import development as dev
+from runoff.operators import projection as proj
 from runoff.plans import reports, segments
+from runoff.plans.history import known_at
+from runoff.plans.triangle import Inputs, claim_events_of, exposure_of
 from tests.fixtures import GOLDEN_AS_OF, frames, golden_rows
 
 D = dt.date
@@ -46,3 +52,23 @@ def test_policy_experience(spark, folder):
     assert got[1, D(2020, 2, 1)] == (110, 1, Decimal("10.00"), Decimal("9.09"))
     assert got[1, D(2020, 3, 1)] == (None, 1, Decimal("10.00"), None)
     assert got[3, D(2020, 3, 1)] == (None, 0, Decimal("0.00"), None)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_backtest_repeats_past_projections(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    inputs, as_of = Inputs.read(spark, folder), dt.datetime(2025, 6, 10, 12)
+
+    def counts(known, clock):
+        cells = dev.incremental_cells(claim_events_of(known_at(inputs, known)))
+        return proj.count_development(dev.cumulate_cells(cells), F.lit(clock).cast("timestamp_ntz"))
+
+    got = segments.projection_backtest(spark, folder, as_of).collect()
+    reached = {r.cohort_month: r.n for r in counts(as_of, as_of).where("lag = 28").collect()}
+    starts = sorted({r.valuation_date for r in got})
+    assert starts and starts[-1] <= D(2025, 6, 1)
+    for start in (starts[0], starts[len(starts) // 2], starts[-1]):
+        then = counts(start, start)
+        past = proj.ultimate_projection(then, proj.development_factors(then), exposure_of(inputs)).where("latest_lag < 28").collect()
+        expected = {r.cohort_month: (r.latest_lag, pytest.approx(r.projected_claims), reached.get(r.cohort_month, 0)) for r in past if r.cohort_month < D(2023, 2, 2)}
+        assert {r.cohort_month: tuple(r)[2:5] for r in got if r.valuation_date == start} == expected
