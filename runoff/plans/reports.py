@@ -667,15 +667,15 @@ def streaming_enrollment_upsert(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
-def payment_lag_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Months to first payment predicted for every unpaid claim by a model trained on the paid ones."""
+def payment_lag_model(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The month in which each unpaid claim will be paid, by a model of how long claims wait."""
     from runoff.operators import lag_model
 
-    i = _inputs(spark, base_dir)
+    i, now = _inputs(spark, base_dir), as_of_literal(as_of)
     first = first_payments_of(i)
     features = lag_model.claim_features(i.claims, i.submissions, i.policies)
-    model = lag_model.fit(lag_model.labelled(features, first))
-    return lag_model.predict(model, lag_model.unpaid(features, first))
+    model = lag_model.fit(lag_model.waiting_months(features, first, now))
+    return lag_model.predict(model, lag_model.unpaid(features, first), now)
 
 
 def streaming_triangle_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

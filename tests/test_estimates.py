@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from runoff.operators import diagnostics as diag
@@ -110,20 +111,39 @@ def test_lag_model_learns_a_lag_that_depends_on_claim_type(spark):
     s = spark.createDataFrame(subs, SCHEMAS["submissions"])
     p = spark.createDataFrame(pays, SCHEMAS["payment_requests"])
     pol = spark.createDataFrame(_policies([(1, dt.date(2019, 1, 1), 36)]), SCHEMAS["policies"])
-    data = lag_model.labelled(lag_model.claim_features(c, s, pol), pay.first_payment(p, s))
-    held = F.col("submission_id") % 5 == 0
-    train, test = data.filter(~held), data.filter(held)
-    mean = train.agg(F.avg("lag_months")).first()[0]
-    scored = lag_model.fit(train).transform(test)
-    assert _rmse(scored, F.col("prediction")) < 0.5 * _rmse(test, F.lit(mean))
+    features, first, held = lag_model.claim_features(c, s, pol), pay.first_payment(p, s), F.col("submission_id") % 5 == 0
+    model = lag_model.fit(lag_model.waiting_months(features.where(~held), first, F.lit(dt.datetime(2022, 1, 1))))
+    # Held-out claims are judged as if they had just been incurred.
+    scored = lag_model.predict(model, features.where(held), F.col("incurred_date"))
+    n = F.col("submission_id")
+    scored = scored.withColumn("lag_months", F.when(n % 4 == 1, 6).otherwise(n % 2)).cache()
+    assert scored.count() == 400 and scored.where("predicted_lag_months is null").count() == 0
+    mean = scored.agg(F.avg("lag_months")).first()[0]
+    assert _rmse(scored, F.col("predicted_lag_months")) < 0.5 * _rmse(scored, F.lit(mean))
+    # Dental claims that have waited three months are still to be paid in the sixth.
+    dental = lag_model.predict(model, features.where(held & (n % 4 == 1)), F.add_months("incurred_date", 3))
+    assert {tuple(r) for r in dental.select("waited_months", "predicted_lag_months").distinct().collect()} == {(3, 6)}
 
 
 def test_lag_model_does_no_harm_on_the_tables(spark, sf):
     i = Inputs.read(spark, sf)
-    data = lag_model.labelled(lag_model.claim_features(i.claims, i.submissions, i.policies), first_payments_of(i))
+    features = lag_model.claim_features(i.claims, i.submissions, i.policies)
+    rows = lag_model.waiting_months(features, first_payments_of(i), F.lit(AS_OF).cast("timestamp_ntz")).cache()
     held = F.abs(F.xxhash64("submission_id")) % 5 == 0
-    train, test = data.filter(~held), data.filter(held)
-    mean = train.agg(F.avg("lag_months")).first()[0]
-    scored = lag_model.fit(train).transform(test)
-    # The tables' lags do not depend on the claim attributes, so the model can only match the mean.
-    assert _rmse(scored, F.col("prediction")) <= 1.02 * _rmse(test, F.lit(mean))
+    scored = lag_model.fit(rows.where(~held)).transform(rows.where(held))
+    usual = rows.where(~held).groupBy("month").agg(F.avg("paid").alias("usual"))
+
+    def loss(chance):
+        chance = F.greatest(F.least(chance, F.lit(1 - 1e-6)), F.lit(1e-6))
+        return -F.avg(F.col("paid") * F.log(chance) + (1 - F.col("paid")) * F.log(1 - chance))
+
+    # The tables' lags do not depend on the claim attributes, so the model can only match the mean of each month.
+    model, mean = scored.join(usual, "month").agg(loss(vector_to_array("probability")[1]), loss(F.col("usual"))).first()
+    assert model <= 1.02 * mean
+
+
+def test_no_claim_is_predicted_as_paid_in_the_past(spark, sf):
+    got = reports.payment_lag_model(spark, sf, AS_OF).cache()
+    i = Inputs.read(spark, sf)
+    assert got.count() == lag_model.unpaid(i.claims.where("incurred_date is not null").withColumnRenamed("claim_id", "submission_id"), first_payments_of(i)).count() > 0
+    assert got.where("predicted_paid_month < date'2024-03-01' or chance not between 0 and 1").count() == 0
