@@ -4,7 +4,6 @@ from runoff.functions.months import (
     contract_end,
     month_floor,
     month_index,
-    months_between_boundaries,
     us_date_label,
 )
 from runoff.functions.numbers import exact_rate
@@ -14,7 +13,6 @@ __all__ = [
     "contract_end",
     "month_floor",
     "month_index",
-    "months_between_boundaries",
     "us_date_label",
     "exact_rate",
     "as_of_literal",

@@ -26,11 +26,6 @@ def month_index(d: Column | str) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
-def months_between_boundaries(start: Column | str, end: Column | str) -> Column:
-    """Number of month boundaries from ``start`` to ``end``; negative if ``end`` is earlier."""
-    return month_index(end) - month_index(start)
-
-
 def contract_end(effective_date: Column | str, months_in_contract: Column | str) -> Column:
     """Last day covered by a contract.
 

@@ -106,11 +106,6 @@ def claim_events(first: DataFrame, claims: DataFrame, keep_dates: bool = False)
     return events.select(*cols)
 
 
-def with_lag(df: DataFrame, cohort: str = "cohort_month", paid: str = "paid_month") -> DataFrame:
-    """Adds ``lag``: month boundaries from cohort to paid month, plus one."""
-    return df.withColumn("lag", (month_index(paid) - month_index(cohort) + 1).cast("int"))
-
-
 def duplicate_payment_rows(payments: DataFrame) -> DataFrame:
     """Payment ids found in two or more rows, with the number of copies and of distinct rows.
 
