@@ -22,42 +22,50 @@ def new_weights(classes: int) -> dict[str, np.ndarray]:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    return x / x.sum(-1, keepdims=True)
-
-
-def forward(w: dict, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Chances of the next class at each place of each window, and what the backward pass needs."""
-    x = w["embed"][inputs] + w["place"]
-    q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
+    """Turns ``x`` into chances over its last axis, in place."""
+    x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(-1, keepdims=True)
+    return x
+
+
+def forward(w: dict, inputs: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Chances of the next class at the places that ``real`` marks, a row for each, and what the backward pass needs."""
+    shape = (*inputs.shape, WIDTH)
+    x = (w["embed"][inputs] + w["place"]).reshape(-1, WIDTH)
+    q, k, v = ((x @ w[name]).reshape(shape) for name in "qkv")
     attention = _softmax(q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + MASK)
-    h = x + attention @ v
+    h = x + (attention @ v).reshape(-1, WIDTH)
     up = np.maximum(h @ w["up"], 0)
-    y = h + up @ w["down"]
-    return _softmax(y @ w["out"] + w["bias"]), (x, q, k, v, attention, h, up, y)
+    y = (h + up @ w["down"])[real.ravel()]
+    logits = y @ w["out"]
+    logits += w["bias"]
+    return _softmax(logits), (x, q, k, v, attention, h, up, y)
 
 
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean cross-entropy over the places that ``real`` marks."""
-    chances, (x, q, k, v, attention, h, up, y) = forward(w, inputs)
-    d = chances
-    np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], -1) - 1, -1)
-    d *= (real / max(real.sum(), 1))[..., None].astype(np.float32)
-    g = {"out": np.einsum("btd,btc->dc", y, d, optimize=True), "bias": d.sum((0, 1))}
-    dy = d @ w["out"].T
-    g["down"] = np.einsum("bth,btd->hd", up, dy, optimize=True)
+    d, (x, q, k, v, attention, h, up, y) = forward(w, inputs, real)
+    d[np.arange(len(d)), targets[real]] -= 1
+    d /= np.float32(max(len(d), 1))
+    g = {"out": y.T @ d, "bias": d.sum(0)}
+    dy = np.zeros_like(h)
+    dy[real.ravel()] = d @ w["out"].T
+    g["down"] = up.T @ dy
     dup = (dy @ w["down"].T) * (up > 0)
-    g["up"] = np.einsum("btd,bth->dh", h, dup, optimize=True)
+    g["up"] = h.T @ dup
     dh = dy + dup @ w["up"].T
-    dv, da = attention.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
+    each = dh.reshape(q.shape)
+    dv, da = attention.transpose(0, 2, 1) @ each, each @ v.transpose(0, 2, 1)
     ds = attention * (da - (da * attention).sum(-1, keepdims=True)) / np.float32(WIDTH**0.5)
     dq, dk, dx = ds @ k, ds.transpose(0, 2, 1) @ q, dh.copy()
     for name, part in (("q", dq), ("k", dk), ("v", dv)):
-        g[name] = np.einsum("btd,bte->de", x, part, optimize=True)
+        part = part.reshape(-1, WIDTH)
+        g[name] = x.T @ part
         dx += part @ w[name].T
-    g["place"] = dx.sum(0)
+    g["place"] = dx.reshape(q.shape).sum(0)
     g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], inputs, dx)
+    np.add.at(g["embed"], inputs.ravel(), dx)
     return g
 
 
