@@ -1,10 +1,9 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-A mix is a number of blocks with equally many words. Each block goes to the
-source with the highest quotient of its target by 1, 3, 5, ...; the order in
-which blocks are given also deals them to shards, so every shard has nearly
-the same mix. A source's blocks are cut from its documents in a seeded order;
-once all are used, they start anew.
+Each word of a mix goes to the source with the highest quotient of its target
+by 1, 3, 5, ...; the order in which words are given also deals them to shards,
+so every shard has nearly the same mix. A source's words are taken from its
+documents in a seeded order; once all are used, they start anew.
 """
 
 from __future__ import annotations
@@ -35,41 +34,37 @@ def capped_targets(sources: DataFrame, share: float, cap: float) -> DataFrame:
     return level.withColumn("target", target.cast("double")).drop("limit", "level")
 
 
-def apportion(sources: DataFrame, blocks: int, shards: int) -> DataFrame:
-    """Deals ``blocks`` blocks to sources by their ``target``.
+def apportion(sources: DataFrame, shards: int) -> DataFrame:
+    """Deals as many words as all targets have together to sources by their ``target``.
 
-    Adds ``block_words`` (words in a block), ``blocks`` and ``shard_ends``: how
-    many of the source's blocks lie in the shards up to each. A source can't
-    get more than its target and one per source beyond, so the quotients to
-    rank are bounded by ``blocks`` and the number of sources.
+    Adds ``words`` and ``shard_ends``: how many of the source's words lie in
+    the shards up to each. Of the first n words, a source has its share of n
+    give or take the number of sources, rounded. So only the few quotients
+    between these bounds are ranked, however large the targets are.
     """
-    total = F.sum("target").over(Window.partitionBy())
-    sized = sources.withColumn("block_words", F.greatest(F.lit(1.0), total / blocks))
-    sized = sized.withColumn("all_blocks", F.round(total / F.col("block_words")))
-    most = F.ceil(F.col("target") / F.col("block_words") * 1.05 + 2).cast("int")
-    quotients = sized.where("target > 0").select(
-        "source_key", "all_blocks", F.col("target"), F.explode(F.sequence(F.lit(0), most)).alias("seat")
+    everything, in_shard = Window.partitionBy(), Window.partitionBy("shard")
+    sized = sources.withColumn("total", F.sum("target").over(everything)).withColumn("near", F.count("*").over(everything))
+    upto = F.ceil(F.col("shard") * F.round("total") / shards)
+
+    def share_of(words: Column) -> Column:
+        return F.greatest(F.lit(0), F.floor(F.col("target") / F.col("total") * words + 0.5))
+
+    bounded = (
+        sized.where("target > 0")
+        .withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
+        .withColumn("sure", share_of(upto - F.col("near")))
+        .withColumn("open", upto - F.sum("sure").over(in_shard))
+        .withColumn("word", F.explode(F.sequence("sure", share_of(upto + F.col("near")))))
     )
-    highest = Window.orderBy((F.col("target") / (2 * F.col("seat") + 1)).desc(), "source_key", "seat")
+    highest = in_shard.orderBy((F.col("target") / (2 * F.col("word") + 1)).desc(), "source_key", "word")
     given = (
-        quotients.withColumn("rank", F.row_number().over(highest) - 1)
-        .where(F.col("rank") < F.col("all_blocks"))
-        .groupBy("source_key", F.floor(F.col("rank") * shards / F.col("all_blocks")).alias("shard"))
-        .agg(F.count("*").alias("n"))
+        bounded.withColumn("given", F.row_number().over(highest) <= F.col("open"))
+        .groupBy("source_key", "shard")
+        .agg((F.first("sure") + F.count_if("given")).alias("end"))
         .groupBy("source_key")
-        .agg(F.sum("n").alias("blocks"), F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("by_shard"))
-    )
-    counts = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda i: F.coalesce(F.try_element_at("by_shard", i.cast("long")), F.lit(0)))
-    ends = F.transform(
-        F.sequence(F.lit(1), F.lit(shards)),
-        lambda i: F.aggregate(F.slice("counts", F.lit(1), i), F.lit(0).cast("long"), lambda a, n: a + n),
-    )
-    return (
-        sized.join(given.withColumn("counts", counts), "source_key", "left")
-        .withColumn("shard_ends", ends)
-        .withColumn("blocks", F.coalesce("blocks", F.lit(0)))
-        .drop("by_shard", "counts", "all_blocks")
+        .agg(F.max("end").alias("words"), F.array_sort(F.collect_list("end")).alias("shard_ends"))
     )
+    return sources.join(given, "source_key", "left").withColumn("words", F.coalesce("words", F.lit(0)))
 
 
 def mix_sources(
@@ -77,7 +72,6 @@ def mix_sources(
     weight: Column | None = None,
     share: float = 1.5,
     cap: int = 2,
-    blocks: int = 16_000,
     shards: int = 16,
     seed: int = 1,
     id_col: str = "doc_id",
@@ -112,17 +106,17 @@ def mix_sources(
         .withColumn("ordinal", F.row_number().over(Window.orderBy("source_key")) - 1)
         .withColumn("weight", (F.lit(1) if weight is None else weight).cast("double"))
     )
-    plan = scratch.store(apportion(capped_targets(sources, share, cap), blocks, shards), "plan")
+    plan = scratch.store(apportion(capped_targets(sources, share, cap), shards), "plan")
     own, size = F.col("source_size"), F.col("size")
-    words = F.least(F.floor(F.col("blocks") * F.col("block_words")), cap * own)
+    words = F.least("words", cap * own)
     rounds = F.floor(words / F.greatest(own, F.lit(1)))
     rest = F.greatest(F.lit(0), F.least(size, words - rounds * own - F.col("start")))
     copies = F.transform(F.sequence(F.lit(0), F.lit(cap - 1)), lambda copy: F.col("start") + copy * own)
-    blocks_of = F.transform(F.filter(copies, lambda at: (at < words) & (size > 0)), lambda at: F.floor(at / F.col("block_words")))
+    used = F.filter(copies, lambda at: (at < words) & (size > 0))
     return (
         running_start(rows, "source_key", "order", F.col("size"), "start")
         .join(plan, "source_key")
         .withColumn("taken", (rounds * size + rest).cast("long"))
-        .withColumn("shards", F.transform(blocks_of, lambda block: F.size(F.filter("shard_ends", lambda end: end <= block))))
+        .withColumn("shards", F.transform(used, lambda at: F.size(F.filter("shard_ends", lambda end: end <= at))))
         .select(F.col("id").alias(id_col), "size", "source_size", "target", "taken", "shards")
     )
