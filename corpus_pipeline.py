@@ -17,12 +17,14 @@ from runoff.llm.minmax_hash import near_duplicate_components
 from runoff.llm.mixing import mix_sources
 from runoff.llm.queries import source_weight, tokenizer_definition
 from runoff.llm.robust_outliers import quality_verdicts
-from runoff.llm.shared import Scratch, read_table
+from runoff.llm.shared import Scratch, read_table, with_row_key
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base rules and lie near their language and source."""
-    return docs.join(quality_verdicts(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    keyed = with_row_key(docs)
+    kept = quality_verdicts(keyed, "row_key").where("kept").select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +34,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by a similarity of 0.8 over five-word shingles."""
-    return docs.join(near_duplicate_components(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    keyed = with_row_key(docs)
+    kept = near_duplicate_components(keyed, "row_key").where("kept").select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +44,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     A document of which the mix takes a part stays whole if that is half or more.
     """
-    mix = mix_sources(docs, source_weight(), share=1.0)
-    copies = mix.select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies"))
-    repeated = docs.join(copies.where("copies > 0"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = with_row_key(docs)
+    mix = mix_sources(keyed, source_weight(), share=1.0, id_col="row_key")
+    copies = mix.select("row_key", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies"))
+    repeated = keyed.join(copies.where("copies > 0"), "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 

@@ -99,6 +99,16 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def with_row_key(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Adds ``row_key``, which is never null and tells rows apart whose identifiers are null or repeat.
+
+    It sorts by identifier first. Only rows equal in all columns share a key,
+    and reruns give the same keys.
+    """
+    content = F.sha2(F.to_json(F.struct(*(F.col(f"`{c}`") for c in docs.columns))), 256)
+    return docs.withColumn("row_key", F.struct(F.col(id_col).alias("id"), content.alias("content")))
+
+
 def field(df: DataFrame, source: str, name: str) -> T.StructField:
     """Column ``source`` of ``df`` as a nullable field called ``name``."""
     return T.StructField(name, df.schema[source].dataType, True)
