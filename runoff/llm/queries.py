@@ -20,6 +20,7 @@ from runoff.llm.mixing import mix_sources
 from runoff.llm.repeated_passages import remove_repeated
 from runoff.llm.robust_outliers import quality_verdicts
 from runoff.llm.secret_owners import secret_spans
+from runoff.llm.segment_counts import simhash_components
 from runoff.llm.shared import read_table
 from runoff.llm.warc import archive_pages
 
@@ -87,3 +88,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document; a seventh of them is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return lm_scores(read_table(spark, folder, "documents"), tokenizer_definition(), held_out)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints over four-word shingles differ in at most 4 bits."""
+    return simhash_components(read_table(spark, folder, "documents"), words=4)
