@@ -5,15 +5,17 @@ few. Each fingerprint is mapped to how many bits are set in each of its 32
 segments of two bits. One differing bit moves one count by one, so the
 Manhattan distance of the counts is never above the number of differing bits.
 
-The join runs on a grid over these counts. Two fingerprints at distance 4 or
-less are at distance 2 or less in one half of the segments, and then a grid
-point within distance 1 of both exists. So each fingerprint is put on its own
-point and all neighbouring ones in each half, and any pair to be linked shares
-a point. Every link is verified on the fingerprints themselves.
-
-Points with many fingerprints are not joined pair by pair. First all are
-compared with a few of their own, which joins nearly all that belong
-together. Only pairs that this left in different groups are then compared.
+The join runs on three grids over these counts, each of which leaves out a
+third of the segments. Fingerprints at distance 4 or less are at distance 2 or
+less on one grid at least, and then a grid point within distance 1 of both
+exists. So each fingerprint is put on its own point and all neighbouring ones
+of each grid, and any pair to be linked shares a point. Every link is verified
+on the fingerprints themselves.
+
+Points with many fingerprints are not joined pair by pair. First each is
+compared with the smallest one on its point and with the one before it, which
+joins nearly all that belong together. Only pairs that this left in different
+groups are then compared.
 """
 
 from __future__ import annotations
@@ -21,16 +23,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runoff.llm.components import connected_components
 from runoff.llm.shared import Scratch, field, text_of
 
 SEED, MAX_BITS = 42, 4
-#: Fingerprints of each grid point that all others on it are compared with first.
-PIVOTS = 4
-LOW_BITS = 0x55555555
+#: The lower bit of each segment; the bits of every third segment are left out of a grid.
+LOW_BITS, GRIDS = 0x5555555555555555, 3
 
 
 def fingerprint(text: str, words: int) -> int:
@@ -68,34 +69,42 @@ def _differing(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _long(bits: int) -> Column:
+    """64 bits as a signed number."""
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits)
+
+
 def grid_points(bits: Column) -> Column:
-    """The grid points of a fingerprint: for each half, its segments' bit counts and those with one count moved by one.
+    """The points of a fingerprint on each grid: its segments' bit counts, and those with one count moved by one.
 
-    Counts are packed like the segments, two bits each. The lower half's points are negative, the upper half's aren't.
+    A count takes the two bits of its segment. Segments that a grid leaves out are 3, which is no count, so grids share no point.
     """
+    first, second = (F.shiftrightunsigned(bits, i).bitwiseAND(_long(LOW_BITS)) for i in (0, 1))
+    counts = F.shiftleft(first.bitwiseAND(second), 1).bitwiseOR(first.bitwiseXOR(second))
     points = []
-    for start, offset in ((32, 0), (0, 1 << 33)):
-        counts = [F.shiftrightunsigned(bits, start + i).bitwiseAND(F.lit(LOW_BITS)) for i in (0, 1)]
-        half = counts[0] + counts[1] - F.lit(offset)
-        points.append(half)
-        for shift in range(0, 32, 2):
-            count = F.shiftright(half, shift).bitwiseAND(F.lit(3))
-            points += [F.when(count < 2, half + F.lit(1 << shift)), F.when(count > 0, half - F.lit(1 << shift))]
+    for grid in range(GRIDS):
+        own = counts.bitwiseOR(_long(sum(3 << shift for shift in range(2 * grid, 64, 2 * GRIDS))))
+        points.append(own)
+        for shift in range(0, 64, 2):
+            if shift // 2 % GRIDS != grid:
+                # Counts are 00, 01 or 10: these turn 0 and 1, or 1 and 2, into each other.
+                points.append(F.when(counts.bitwiseAND(_long(2 << shift)) == 0, own.bitwiseXOR(_long(1 << shift))))
+                points.append(F.when(counts.bitwiseAND(_long(3 << shift)) != 0, own.bitwiseXOR(_long(3 << shift))))
     return F.array_compact(F.array(*points))
 
 
 def fingerprint_components(bits: DataFrame, scratch: Scratch) -> DataFrame:
     """Groups of the distinct fingerprints ``bits`` that chains of links join: ``bits``, ``label``; those without links are left out."""
-    points = scratch.store(bits.select("bits", F.explode(grid_points(F.col("bits"))).alias("point")), "points")
-    # Pivots are the smallest fingerprints in a few unrelated orders.
-    pivots = [F.min_by("bits", F.xxhash64("bits", F.lit(i))) for i in range(PIVOTS)]
-    crowded = points.groupBy("point").agg(F.count("*").alias("n"), F.array_distinct(F.array(*pivots)).alias("pivots")).where("n > 1")
-    near = points.join(crowded, "point").select("bits", F.explode("pivots").alias("pivot"))
+    on_point = Window.partitionBy("point").orderBy("bits")
+    points = bits.select("bits", F.explode(grid_points(F.col("bits"))).alias("point"))
+    points = points.select("point", "bits", F.first("bits").over(on_point).alias("lowest"), F.lag("bits").over(on_point).alias("before"), F.lead("bits").over(on_point).alias("after"))
+    points = scratch.store(points.where("before IS NOT NULL OR after IS NOT NULL").drop("after"), "points")
+    near = points.select("bits", F.explode(F.array("lowest", "before")).alias("pivot"))
     near = near.where((F.col("bits") != F.col("pivot")) & (_differing("bits", "pivot") <= MAX_BITS))
     links = scratch.store(near.select(F.col("bits").alias("a"), F.col("pivot").alias("b")).distinct(), "near")
     labels = connected_components(links, scratch, "near-pivots")
 
-    labelled = points.join(labels.withColumnRenamed("node", "bits"), "bits", "left").withColumn("label", F.coalesce("label", "bits"))
+    labelled = points.select("point", "bits").join(labels.withColumnRenamed("node", "bits"), "bits", "left").withColumn("label", F.coalesce("label", "bits"))
     labelled = scratch.store(labelled, "labelled")
     # Of two groups on a point, one at least isn't that of the fingerprint named here.
     common = F.max_by("label", F.xxhash64("bits")).alias("common")
