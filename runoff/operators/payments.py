@@ -82,6 +82,30 @@ def first_payment(payments: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
+def earliest_payment(payments: DataFrame) -> DataFrame:
+    """The earliest dated payment of each submission in a part of the payment rows, with the number of identical rows.
+
+    Needs no submissions. ``first_of_parts`` gives the first payments of all parts together.
+    """
+    keys = ["submission_id", "payment_id", "policy_id", "check_date"]
+    dated = payments.filter(F.col("check_date").isNotNull() & F.col("submission_id").isNotNull()).select(*keys).repartition("submission_id")
+    return _earliest(dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("weight")), first_payment_order()[:-1])
+
+
+def first_of_parts(parts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """First payments, as ``first_payment`` gives them, from the union of several parts' ``earliest_payment``."""
+    keys = ["submission_id", "payment_id", "policy_id", "check_date"]
+    together = parts.repartition("submission_id").groupBy(*keys).agg(F.sum("weight").alias("weight"))
+    known = _earliest(together, first_payment_order()[:-1]).join(submissions.select("submission_id", "participant_id"), "submission_id")
+    members = known.groupBy(*CANDIDATE_KEYS).agg(F.sum("weight").cast("bigint").alias("weight"))
+    return _earliest(members, first_payment_order()).select("submission_id", "payment_id", "policy_id", "participant_id", "check_date", "weight")
+
+
+def _earliest(candidates: DataFrame, order: list) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("submission_id").orderBy(*order))
+    return candidates.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def claim_events(first: DataFrame, claims: DataFrame, keep_dates: bool = False) -> DataFrame:
     """First payments with their claim's incurred month and the paid month.
 

@@ -1,147 +1,59 @@
-"""A stored first-paid cell table that new payment rows are merged into.
+"""A stored first-paid cell table that follows new payments, claims and submissions.
 
-The store keeps, per submission, the current first payment and its weight,
-and the cell table those first payments add up to. Merging a load of
-payment rows touches only the submissions in the load:
+The store keeps what each load of payment rows says about first payments: the
+load's earliest dated payment of each submission and how many identical rows
+it has. Such parts merge in any order: the earliest of all parts is the first
+payment, and its weight is the sum over the parts that have it. So a merge
+writes in proportion to its load and reads nothing stored.
 
-* the load's candidates are added to the stored first payments of the
-  touched submissions (weights of identical candidates add up),
-* the earliest candidate wins again,
-* each touched submission's old cell loses its weight and its new cell
-  gains it, so cells never need to be recomputed from scratch.
+Payments are kept before they meet submissions and claims. A payment whose
+submission or claim arrives later, or whose claim changes its incurred date,
+therefore counts as soon as the cells are next built.
 
-A late row with an earlier check date than the stored first payment thus
-moves the claim to the right cell. Each committed version of the store
-records the labels of the loads merged into it; a load whose label is
-already recorded is skipped, which makes merges exactly-once when a job
-is retried or a stream restarts.
+Each part has the label of its load and counts from Spark's commit marker on.
+A label that is already there is skipped, so a retried job or a restarted
+stream counts nothing twice.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from runoff.functions.months import month_floor
-from runoff.operators.payments import CANDIDATE_KEYS, first_payment_order, payment_candidates
+from runoff.operators import development as dev
+from runoff.operators.payments import claim_events, earliest_payment, first_of_parts
 from runoff.plans import storage
 
-BEST_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "submission_id", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "payment_id", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "policy_id", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "participant_id", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "check_date", "type": "date", "nullable": True, "metadata": {}},
-            {"name": "weight", "type": "long", "nullable": True, "metadata": {}},
-        ],
-    }
-)
-CELL_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "cohort_month", "type": "date", "nullable": True, "metadata": {}},
-            {"name": "paid_month", "type": "date", "nullable": True, "metadata": {}},
-            {"name": "claims", "type": "long", "nullable": True, "metadata": {}},
-        ],
-    }
-)
-LOG_SCHEMA = StructType.fromJson(
-    {"type": "struct", "fields": [{"name": "load", "type": "string", "nullable": True, "metadata": {}}]}
-)
-
-
-def _contributions(best: DataFrame, claims: DataFrame, sign: int) -> DataFrame:
-    incurred = claims.filter(F.col("incurred_date").isNotNull()).select(
-        F.col("claim_id").alias("submission_id"), "incurred_date"
-    )
-    return best.join(incurred, "submission_id", "inner").select(
-        month_floor("incurred_date").alias("cohort_month"),
-        month_floor("check_date").alias("paid_month"),
-        (F.col("weight") * F.lit(sign)).alias("claims"),
-    )
-
-
-def merge_candidates(best: DataFrame, cells: DataFrame, candidates: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The store after merging weighted ``candidates`` (as from ``payment_candidates``)."""
-    touched = candidates.select("submission_id").distinct()
-    old = best.join(touched, "submission_id", "left_semi")
-    pooled = (
-        old.unionByName(candidates.select(*BEST_SCHEMA.fieldNames()))
-        .groupBy(*CANDIDATE_KEYS)
-        .agg(F.sum("weight").cast("bigint").alias("weight"))
-    )
-    w = Window.partitionBy("submission_id").orderBy(*first_payment_order())
-    new = pooled.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(*BEST_SCHEMA.fieldNames())
-    kept = best.join(touched, "submission_id", "left_anti")
-    new_best = kept.unionByName(new)
-    deltas = _contributions(old, claims, -1).unionByName(_contributions(new, claims, 1))
-    new_cells = (
-        cells.unionByName(deltas)
-        .groupBy("cohort_month", "paid_month")
-        .agg(F.sum("claims").cast("bigint").alias("claims"))
-        .filter(F.col("claims") != 0)
-    )
-    return new_best, new_cells
+PART_SCHEMA = "submission_id bigint, payment_id bigint, policy_id bigint, check_date date, weight bigint"
+CELL_SCHEMA = "cohort_month date, paid_month date, claims bigint"
 
 
 class CellStore:
-    """Versions of (first payments, cells, merged-load log) under one folder."""
+    """First payments by load, and the cells built from them, under the folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-
-    def _versions(self) -> list[str]:
-        return [
-            v
-            for v in storage.list_folders(self.spark, self.root)
-            if v.startswith("v") and storage.exists(self.spark, posixpath.join(self.root, v, "log", "_SUCCESS"))
-        ]
-
-    def _part(self, version: str | None, part: str, schema: StructType) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(posixpath.join(self.root, version, part))
-
-    def latest(self) -> tuple[str | None, DataFrame, DataFrame, DataFrame]:
-        versions = self._versions()
-        v = versions[-1] if versions else None
-        return v, self._part(v, "best", BEST_SCHEMA), self._part(v, "cells", CELL_SCHEMA), self._part(v, "log", LOG_SCHEMA)
-
-    def cells(self) -> DataFrame:
-        return self.latest()[2]
+        self.parts, self.built = posixpath.join(root, "parts"), posixpath.join(root, "cells")
 
     def merged_loads(self) -> set[str]:
-        return {r["load"] for r in self.latest()[3].collect()}
-
-    def commit(self, best: DataFrame, cells: DataFrame, log: DataFrame) -> None:
-        """Writes a new version; it counts once its log, written last, is committed."""
-        versions = self._versions()
-        number = int(versions[-1][1:]) + 1 if versions else 1
-        path = posixpath.join(self.root, f"v{number:012d}")
-        best.write.mode("overwrite").parquet(posixpath.join(path, "best"))
-        cells.write.mode("overwrite").parquet(posixpath.join(path, "cells"))
-        log.coalesce(1).write.mode("overwrite").parquet(posixpath.join(path, "log"))
+        return set(storage.snapshot_folders(self.spark, self.parts))
 
-    def merge(self, payments: DataFrame, submissions: DataFrame, claims: DataFrame, label: str, start: CellStore | None = None) -> bool:
-        """Merges payment rows under ``label``; returns False if that label was merged before.
-
-        A store without versions begins with what ``start`` has.
-        """
-        version, best, cells, log = self.latest()
-        if version is None and start is not None:
-            _, best, cells, _ = start.latest()
-        if label in {r["load"] for r in log.collect()}:
+    def merge(self, payments: DataFrame, label: str) -> bool:
+        """Adds a load of payment rows under ``label``; returns False if that label was merged before."""
+        if storage.has_snapshot(self.spark, self.parts, label):
             return False
-        candidates = payment_candidates(payments, submissions)
-        new_best, new_cells = merge_candidates(best, cells, candidates, claims)
-        new_log = log.unionByName(self.spark.createDataFrame([(label,)], LOG_SCHEMA))
-        self.commit(new_best, new_cells, new_log)
+        storage.write_snapshot(earliest_payment(payments), self.parts, label)
         return True
+
+    def build(self, submissions: DataFrame, claims: DataFrame, loads: Iterable[str] | None = None, name: str = "all") -> DataFrame:
+        """Builds, stores and returns the cells of the given loads, by default of all, with these submissions and claims."""
+        parts = storage.read_snapshots(self.spark, self.parts, PART_SCHEMA, None if loads is None else list(loads))
+        cells = dev.incremental_cells(claim_events(first_of_parts(parts, submissions), claims))
+        storage.write_snapshot(cells, self.built, name)
+        return self.cells(name)
+
+    def cells(self, name: str = "all") -> DataFrame:
+        """The cells as last built under ``name``."""
+        return storage.read_snapshots(self.spark, self.built, CELL_SCHEMA, [name])

@@ -2,10 +2,9 @@
 
 A triangle "as known at" a cutoff is computed from the payment rows loaded
 before it (``created_at``) and the enrollment filings received before it
-(``received_at``), with the cutoff as report clock. Snapshots are stored in
-a history dataset partitioned by snapshot; each snapshot is replaced as a
-whole with dynamic partition overwrite, so reruns are idempotent and a stop
-never leaves part of a snapshot.
+(``received_at``), with the cutoff as report clock. Each stored snapshot is a
+table of its own that is replaced as a whole, so reruns change nothing and a
+stop never leaves part of a snapshot.
 """
 
 from __future__ import annotations
@@ -79,7 +78,8 @@ def triangle_restatements(inputs: Inputs, t0, t1) -> DataFrame:
     )
 
 
-def _moment(value) -> dt.datetime:
+def moment_of(value) -> dt.datetime:
+    """``value`` as a moment without zone; now if None."""
     if value is None:
         return dt.datetime.now().replace(microsecond=0)
     if isinstance(value, dt.datetime):
@@ -108,7 +108,7 @@ def triangle_snapshot_write(spark: SparkSession, inputs: Inputs, path: str, as_o
     Only the snapshot of the same ``as_of`` is replaced; others stay as they
     are. Returns the stored snapshot.
     """
-    at = _moment(as_of)
+    at = moment_of(as_of)
     storage.write_snapshot(_snapshot_rows(long_triangle(inputs, at), at), path, at.strftime(SNAPSHOT_FORMAT))
     return read_history(spark, path, [at])
 

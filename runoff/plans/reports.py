@@ -9,6 +9,8 @@ to a managed table and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,9 @@ from runoff.plans.triangle import (
     enrollment_base_of,
     exposure_of,
     first_payments_of,
-    long_from_cells,
     long_triangle,
     projected_exposure_of,
-    scoped_cells,
+    triangles_by_query,
 )
 from runoff.sources.tables import read_table
 
@@ -337,27 +338,8 @@ def latest_diagonal(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
 def triangles_for_all_saved_queries(
     spark: SparkSession, base_dir: str, as_of=None, table: str | None = "triangles_by_saved_query"
 ) -> DataFrame:
-    """One scoped long triangle per saved query, all in one job, keyed by ``query_id``.
-
-    Events are summed per policy and cell once; the distinct (query, policy)
-    pairs of the saved queries are joined to them on ``policy_id``, and every
-    later step is keyed by ``query_id`` as well.
-    """
-    i = _inputs(spark, base_dir, scopes=True)
-    pairs = (
-        i.query_scopes.join(i.saved_queries.select("query_id"), "query_id", "left_semi")
-        .filter(F.col("policy_id").isNotNull())
-        .select("query_id", "policy_id")
-        .distinct()
-    )
-    per_policy = dev.policy_cells(claim_events_of(i))
-    cells = (
-        per_policy.join(pairs, "policy_id", "inner")
-        .groupBy("query_id", "cohort_month", "paid_month")
-        .agg(F.sum("claims").cast("bigint").alias("claims"))
-    )
-    long = long_from_cells(cells, exposure_of(i), as_of_literal(as_of), keys=("query_id",))
-    result = long.select("query_id", *LONG_COLUMNS)
+    """One scoped long triangle per saved query, all in one job, keyed by ``query_id``."""
+    result = triangles_by_query(_inputs(spark, base_dir, scopes=True), as_of)
     if table is None:
         return result
     return storage.replace_table(spark, result, table).orderBy("query_id", "cohort_month", "lag")
@@ -427,26 +409,23 @@ INPUT_TABLES = (
 )
 
 
-def load_input_tables(spark: SparkSession, base_dir: str, prefix: str = "input_") -> DataFrame:
-    """Loads the seven input files into named tables with their declared schemas.
+def load_input_tables(spark: SparkSession, base_dir: str, database: str = storage.INPUT_DATABASE) -> DataFrame:
+    """Loads the seven input files into managed tables of ``database`` with their declared schemas.
 
-    The session's catalog then has each table under ``prefix`` and its name,
-    replacing the previous load. Every file's schema is checked before anything is written, so a
-    mismatch stops the job with no table changed. Rows are kept as given.
-    Returns one row per table with the number of rows written.
+    Each table has its own name there and replaces that of the previous load.
+    Every file's schema is checked before anything is written, so a mismatch
+    stops the job with no table changed. Rows are kept as given. Returns one
+    row per table with the number of rows written.
     """
     frames = {name: read_table(spark, base_dir, name, validate=True) for name in INPUT_TABLES}
-    counts = []
+    storage.ensure_database(spark, database)
     for name, df in frames.items():
-        written = storage.replace_table(spark, df, f"{prefix}{name}")
-        location = written.inputFiles()[0].rpartition("/")[0]
-        spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
-        spark.catalog.createTable(f"{prefix}{name}", path=location, source="parquet", schema=df.schema)
-        counts.append(written.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows")))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+    counts = [
+        spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows"))
+        for name in INPUT_TABLES
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 # Filing merges ---------------------------------------------------------------
@@ -612,11 +591,11 @@ def bootstrap_frequency_intervals(
 def incremental_cells_upsert(spark: SparkSession, base_dir: str, t0=None, t1=None) -> DataFrame:
     """Cells of rows loaded before ``t0``, with the load ``t0 <= created_at < t1`` merged in.
 
-    The stored state (first payment per submission and the cells) is built
-    from the rows before ``t0`` and the load is merged without recomputing
-    the cells; merging the same load again is skipped. Defaults: ``t0``
-    twelve months before the start of the current month, ``t1`` the start of
-    the current month.
+    The stored state holds the first payments of the rows before ``t0`` and
+    of each load on its own, so merging a load never reads the rows before
+    it; merging the same load again is skipped. Submissions and claims count
+    as they are now. Defaults: ``t0`` twelve months before the start of the
+    current month, ``t1`` the start of the current month.
     """
     from runoff.plans.cell_store import CellStore
     from runoff.plans.history import source_key
@@ -626,14 +605,13 @@ def incremental_cells_upsert(spark: SparkSession, base_dir: str, t0=None, t1=Non
     t1 = t1 if t1 is not None else this_month
     i = _inputs(spark, base_dir)
     lo, hi = as_of_literal(t0), as_of_literal(t1)
-    root = storage.state_path(spark, "cell_stores", f"{source_key(base_dir)}_{str(t0).replace(' ', 'T')}")
-    before = CellStore(spark, root)
-    before.merge(i.payment_requests.filter(F.col("created_at") < lo), i.submissions, i.claims, "before")
+    store = CellStore(spark, storage.state_path(spark, "cell_stores", source_key(base_dir)))
+    before = "before_" + re.sub(r"\W", "-", str(t0))
     # Loads that start at one time may overlap, so each is merged into what was there before all of them.
-    after = CellStore(spark, f"{root}_to_{str(t1).replace(' ', 'T')}")
-    load = i.payment_requests.filter((F.col("created_at") >= lo) & (F.col("created_at") < hi))
-    after.merge(load, i.submissions, i.claims, "load", start=before)
-    return after.cells()
+    load = before + "_to_" + re.sub(r"\W", "-", str(t1))
+    store.merge(i.payment_requests.filter(F.col("created_at") < lo), before)
+    store.merge(i.payment_requests.filter((F.col("created_at") >= lo) & (F.col("created_at") < hi)), load)
+    return store.build(i.submissions, i.claims, [before, load], load)
 
 
 def streaming_first_payment_cells(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,10 +17,14 @@ from __future__ import annotations
 
 import posixpath
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: The database of the loaded input tables.
+INPUT_DATABASE = "runoff_inputs"
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored results: ``spark.checkpoint.dir``, or in a local session the warehouse."""
@@ -96,6 +100,18 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Creates database ``name`` for managed tables unless the catalog has it.
+
+    A catalog that lives only as long as its session knows nothing of folders
+    that earlier sessions left, and Spark makes no table where files lie. So
+    a new database gets a folder of its own.
+    """
+    if not spark.catalog.databaseExists(name):
+        location = state_path(spark, "databases", f"{name}-{uuid.uuid4().hex}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
 def history_root(spark: SparkSession, name: str) -> str:
     return state_path(spark, "history", name)
 
@@ -120,6 +136,12 @@ def snapshot_folders(spark: SparkSession, path: str) -> dict[str, str]:
     return found
 
 
+def has_snapshot(spark: SparkSession, path: str, key: str) -> bool:
+    """Whether snapshot ``key`` was ever committed to the history at ``path``; lists no other."""
+    root = posixpath.join(path, key)
+    return any(exists(spark, posixpath.join(root, v, "_SUCCESS")) for v in list_folders(spark, root))
+
+
 def read_snapshots(spark: SparkSession, path: str, schema: StructType | str, keys: list[str] | None = None) -> DataFrame:
     """Rows of the given snapshots, by default of all; those that don't exist add none."""
     folders = [folder for key, folder in snapshot_folders(spark, path).items() if keys is None or key in keys]

@@ -150,3 +150,26 @@ def claim_frequency_triangle(inputs: Inputs, as_of=None, scope_rows: DataFrame |
     """
     horizon = options.get("horizon", dev.HORIZON)
     return dev.arrays_to_wide(_arrays(inputs, as_of, scope_rows, fan_out, **options), horizon)
+
+
+def triangles_by_query(inputs: Inputs, as_of=None) -> DataFrame:
+    """One scoped long triangle per saved query, all in one job, keyed by ``query_id``.
+
+    Events are summed per policy and cell once; the distinct (query, policy)
+    pairs of the saved queries are joined to them on ``policy_id``, and every
+    later step is keyed by ``query_id`` as well.
+    """
+    pairs = (
+        inputs.query_scopes.join(inputs.saved_queries.select("query_id"), "query_id", "left_semi")
+        .filter(F.col("policy_id").isNotNull())
+        .select("query_id", "policy_id")
+        .distinct()
+    )
+    cells = (
+        dev.policy_cells(claim_events_of(inputs))
+        .join(pairs, "policy_id", "inner")
+        .groupBy("query_id", "cohort_month", "paid_month")
+        .agg(F.sum("claims").cast("bigint").alias("claims"))
+    )
+    long = long_from_cells(cells, exposure_of(inputs), as_of_literal(as_of), keys=("query_id",))
+    return long.select("query_id", "cohort_month", "lag", "lives", "value")

@@ -16,9 +16,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runoff.functions.clock import as_of_literal
+from runoff.operators import exposure as exp
 from runoff.plans import storage
 from runoff.plans.cell_store import CellStore
-from runoff.plans.merges import merge_filings_into
+from runoff.plans.merges import filings_schema, merge_filings_into
+from runoff.plans.triangle import long_from_cells
 from runoff.sources.schemas import schema_of
 from runoff.sources.tables import table_path
 
@@ -59,14 +62,19 @@ def first_payment_cells(
     store_root: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Keeps the first-paid cell table at ``store_root`` current with the payment ``stream``."""
-    store = CellStore(spark, store_root)
+    """Keeps the first-paid cell table at ``store_root`` current with the payment ``stream``.
+
+    The cells are built after each batch, and once more if none came, as
+    submissions and claims may have changed since the last call.
+    """
+    store, built = CellStore(spark, store_root), []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, submissions, claims, f"batch-{batch_id}")
+        store.merge(batch, f"batch{batch_id:012d}")
+        built.append(store.build(submissions, claims))
 
     run_until_caught_up(stream, apply, checkpoint)
-    return store.cells()
+    return built[-1] if built else store.build(submissions, claims)
 
 
 def enrollment_upsert(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -82,8 +90,6 @@ def enrollment_upsert(spark: SparkSession, stream: DataFrame, table: str, checkp
     run_until_caught_up(stream, apply, checkpoint)
     latest = storage.read_latest(spark, table)
     if latest is None:
-        from runoff.plans.merges import filings_schema
-
         return spark.createDataFrame([], filings_schema())
     return latest
 
@@ -102,34 +108,32 @@ def triangle_refresh(
     """Keeps the long triangle ``table`` current while payments and filings stream in.
 
     Payment batches are merged into a first-paid cell store; filing batches
-    are appended, one partition per batch id, to a stored filing set (every
-    filing counts in exposure, restated and repeated ones included). Once
-    both streams have caught up the triangle for ``as_of`` is built from the
-    stored cells and filings and written as the table's next version, also if
-    nothing arrived: the clock alone may show further months.
+    are appended, one part per batch id, to a stored filing set (every filing
+    counts in exposure, restated and repeated ones included). After each batch
+    the triangle for ``as_of`` is built from the stored cells and filings and
+    written as the table's next version. It is also built if nothing arrived:
+    policies, submissions, claims or the clock alone may change it.
     """
-    from runoff.functions.clock import as_of_literal
-    from runoff.operators import exposure as exp
-    from runoff.plans.triangle import long_from_cells
-
     store = CellStore(spark, posixpath.join(state_root, "cells"))
     filings_path = posixpath.join(state_root, "filings")
-    clock = as_of_literal(as_of)
-
-    def stored_filings() -> DataFrame:
-        return storage.read_snapshots(spark, filings_path, schema_of("enrollment_reports"))
+    clock, built = as_of_literal(as_of), []
 
-    def build() -> DataFrame:
-        exposure = exp.exposure_by_cohort(exp.project_exposure(exp.enrollment_base(stored_filings(), policies)))
-        long = long_from_cells(store.cells(), exposure, clock).select("cohort_month", "lag", "lives", "value")
+    def build(cells: DataFrame) -> DataFrame:
+        stored = storage.read_snapshots(spark, filings_path, schema_of("enrollment_reports"))
+        exposure = exp.exposure_by_cohort(exp.project_exposure(exp.enrollment_base(stored, policies)))
+        long = long_from_cells(cells, exposure, clock).select("cohort_month", "lag", "lives", "value")
         return storage.replace_table(spark, long, table)
 
     def on_payments(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, submissions, claims, f"payments-{batch_id}")
+        store.merge(batch, f"batch{batch_id:012d}")
+        built.append(build(store.build(submissions, claims)))
 
     def on_filings(batch: DataFrame, batch_id: int) -> None:
         storage.write_snapshot(batch, filings_path, f"batch{batch_id:012d}")
+        if not built:
+            store.build(submissions, claims)
+        built.append(build(store.cells()))
 
     run_until_caught_up(payments, on_payments, posixpath.join(state_root, "checkpoint_payments"))
     run_until_caught_up(filings, on_filings, posixpath.join(state_root, "checkpoint_filings"))
-    return build()
+    return built[-1] if built else build(store.build(submissions, claims))

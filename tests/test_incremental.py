@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from runoff.operators import development as dev
+from runoff.plans import reports
 from runoff.plans.cell_store import CellStore
 from runoff.plans.merges import current_filings, merge_filings
 from runoff.plans.triangle import Inputs, claim_events_of
@@ -25,27 +26,46 @@ def _batch_cells(i: Inputs):
 
 def test_merging_loads_equals_batch(spark, data_dir):
     i = Inputs.read(spark, os.path.join(data_dir, "odd"))
-    root = tempfile.mkdtemp(prefix="cells-")
-    store = CellStore(spark, os.path.join(root, "store"))
+    store = CellStore(spark, tempfile.mkdtemp(prefix="cells-"))
     cuts = [dt.datetime(2020, 1, 1), dt.datetime(2023, 1, 1)]
     t = F.col("created_at")
-    loads = [t < cuts[0], (t >= cuts[0]) & (t < cuts[1]), t >= cuts[1]]
+    loads = [t >= cuts[1], t < cuts[0], (t >= cuts[0]) & (t < cuts[1])]
     for n, cond in enumerate(loads):
-        assert store.merge(i.payment_requests.filter(cond), i.submissions, i.claims, f"load-{n}")
-    assert _cells(store.cells()) == _batch_cells(i)
-    assert not store.merge(i.payment_requests.filter(loads[1]), i.submissions, i.claims, "load-1")
-    assert _cells(store.cells()) == _batch_cells(i)
+        assert store.merge(i.payment_requests.filter(cond), f"load-{n}")
+    assert _cells(store.build(i.submissions, i.claims)) == _batch_cells(i)
+    assert not store.merge(i.payment_requests.filter(loads[1]), "load-1")
+    assert _cells(store.build(i.submissions, i.claims)) == _batch_cells(i)
 
 
 def test_late_earlier_payment_moves_the_claim(spark):
-    rows = golden_rows()
-    i = inputs_of(spark, rows)
-    store = CellStore(spark, os.path.join(tempfile.mkdtemp(prefix="cells-"), "store"))
-    late = i.payment_requests.filter(F.col("payment_id") == 1)
-    early = i.payment_requests.filter(F.col("payment_id") != 1)
-    store.merge(early, i.submissions, i.claims, "first")
-    store.merge(late, i.submissions, i.claims, "late")
-    assert _cells(store.cells()) == _batch_cells(i)
+    i = inputs_of(spark, golden_rows())
+    store = CellStore(spark, tempfile.mkdtemp(prefix="cells-"))
+    store.merge(i.payment_requests.filter(F.col("payment_id") != 1), "first")
+    early = _cells(store.build(i.submissions, i.claims))
+    store.merge(i.payment_requests.filter(F.col("payment_id") == 1), "late")
+    assert _cells(store.build(i.submissions, i.claims)) == _batch_cells(i) != early
+
+
+def test_stored_cells_follow_late_claims_and_submissions(spark, data_dir):
+    """Between two calls claims and submissions are added and claims change their date."""
+    source, folder = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="late-inputs-")
+    whole = Inputs.read(spark, source)
+    half = F.col("submission_id") % 2 == 0
+    moved = F.when(F.col("claim_id") % 6 == 0, F.add_months("incurred_date", -1)).otherwise(F.col("incurred_date"))
+    first_state = {"submissions": whole.submissions.filter(half | (F.col("submission_id") % 3 == 0)),
+                   "claims": whole.claims.filter(F.col("claim_id") % 2 == 0).withColumn("incurred_date", moved)}
+    for name in ("policies", "enrollment_reports", "payment_requests"):
+        getattr(whole, name).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2030, 1, 1)
+    for state in (first_state, {"submissions": whole.submissions, "claims": whole.claims}):
+        for name, rows in state.items():
+            rows.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+        spark.catalog.clearCache()
+        want, now = _batch_cells(Inputs.read(spark, folder)), "2025-07-01"
+        assert _cells(reports.incremental_cells_upsert(spark, folder, t0, t1)) == want
+        assert _cells(reports.streaming_first_payment_cells(spark, folder)) == want
+        triangle = reports.claim_frequency_triangle_long(spark, folder, now)
+        assert sorted(map(tuple, reports.streaming_triangle_refresh(spark, folder, now).collect())) == sorted(map(tuple, triangle.collect()))
 
 
 def _split_copy(spark, source: str, cuts) -> str:
@@ -77,7 +97,7 @@ def test_stream_of_batches_equals_batch_and_survives_restart(spark, data_dir):
     state = tempfile.mkdtemp(prefix="stream-state-")
     args = (i.submissions, i.claims, os.path.join(state, "store"), os.path.join(state, "checkpoint"))
     first = jobs.first_payment_cells(spark, jobs.stream_table(spark, folder, "payment_requests"), *args)
-    assert len(CellStore(spark, os.path.join(state, "store"))._versions()) == 4
+    assert len(CellStore(spark, os.path.join(state, "store")).merged_loads()) == 4
     assert _cells(first) == _batch_cells(i)
     again = jobs.first_payment_cells(spark, jobs.stream_table(spark, folder, "payment_requests"), *args)
     assert _cells(again) == _batch_cells(i)

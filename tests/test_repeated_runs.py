@@ -50,7 +50,9 @@ def test_snapshots_without_cells(spark, data_dir, tmp_path):
     assert history.triangle_snapshots_by_month(spark, i, path, dt.date(2010, 1, 1), dt.date(2010, 2, 1)).count() == 0
 
 
-def test_loaded_tables_have_names(spark, data_dir):
-    for _ in range(2):
-        counts = {r.table_name: r.rows for r in reports.load_input_tables(spark, os.path.join(data_dir, "sf0.001")).collect()}
-    assert all(spark.table(f"input_{name}").count() == n for name, n in counts.items())
+def test_loaded_tables_are_managed_and_replaced(spark, data_dir):
+    for folder in ("odd", "sf0.001"):
+        counts = {r.table_name: r.rows for r in reports.load_input_tables(spark, os.path.join(data_dir, folder)).collect()}
+        for name, n in counts.items():
+            assert spark.table(f"runoff_inputs.{name}").count() == n == spark.read.parquet(os.path.join(data_dir, folder, f"{name}.parquet")).count()
+            assert spark.catalog.getTable(f"runoff_inputs.{name}").tableType == "MANAGED"
