@@ -8,11 +8,11 @@ confirmed on the full sets:
 * Documents with equal sets count as one from the start.
 * In each bucket all members are compared with one, the most central.
 * Two members can also be linked if one of them isn't linked with the centre.
-  They then have a shingle in common that the centre lacks or, if one is much
-  smaller, both lack a shingle that the centre has. Only pairs that links
-  with centres have not joined yet are looked for, by the rarest of these
-  shingles. Differences from the centre also tell how many shingles a pair
-  shares, so no text is read again.
+  They then differ from the centre in much the same shingles. Only pairs that
+  links with centres have not joined yet are looked for, by the rarest of
+  these differences: the less two may differ, the fewer need to be looked at.
+  Differences from the centre also tell how many shingles a pair shares, so
+  no text is read again.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def _signatures(words: int, bands: int):
                 nodes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 keys.append(band_keys(shingles, bands) if len(shingles) else [])
             yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id"), "n_shingles": pa.array(sizes, pa.int64()),
+                "id": batch.column("id"), "content": batch.column("content"), "n_shingles": pa.array(sizes, pa.int64()),
                 "node": pa.array(nodes, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64())),
             })
 
@@ -114,39 +114,30 @@ def _links_off_centre(compared: DataFrame, labels: DataFrame, threshold: float)
     """Links around a centre between documents with different ``labels``.
 
     One of the two, x, isn't linked with the centre, as else both have its label. With
-    t = (1 - threshold) / (1 + threshold), linked sets differ in at most t of the sum of their sizes. If x and y
-    share nothing that x has more than the centre, they differ in at least 2 * more(x) + size(y) - size(x). So y must share
-    some of that unless its size is at most ``edge`` = ((1 + t) * size(x) - 2 * more(x)) / (1 - t), which is below the
-    centre's size. A y that small must lack something that x lacks too, by the same count from the other side.
-
-    Linked sets also lack at most 1 - threshold of each other's elements. So the rarest element that they share
-    is among as many of the rarest ones of each, and one more. Elements with one label only come first in that order, since
-    no pair sought shares them.
+    t = (1 - threshold) / (1 + threshold), linked sets differ in at most t of the sum of their sizes. Where d counts the
+    elements in which a set differs from the centre, two linked sets share at least (d(x) + d(y) - t * (size(x) + size(y))) / 2
+    of these, and always one. So if each set's differences are ordered from rare to common, the first d - shared + 1 of
+    both have one in common. Those with one label only come first in that order, since no pair sought shares them.
     """
     t = (1 - threshold) / (1 + threshold)
     members = compared.join(labels.withColumnRenamed("node", "b"), "b", "left").withColumn("label", F.coalesce("label", "b"))
-    sides = F.explode(F.array(F.struct(F.lit(True).alias("has"), F.col("more").alias("all")), F.struct(F.lit(False).alias("has"), F.col("less").alias("all"))))
-    edge = ((1 + t) * F.col("size") - 2 * F.size("more")) / (1 - t) + 1e-6
-    apart = (F.size("more") + F.size("less")).alias("apart")
-    elements = members.select("a", "b", "linked", "size", "label", edge.alias("edge"), apart, sides.alias("side"))
-    elements = elements.select("*", "side.has", F.size("side.all").alias("n_all"), F.explode("side.all").alias("element")).drop("side")
-    shared = elements.groupBy("a", "has", "element").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.every("linked").alias("near"))
-    shared = elements.join(shared.where("low != high and not near").drop("low", "high", "near"), ["a", "has", "element"])
-    own = Window.partitionBy("a", "b", "has")
-    # What x lacks of y is a part of y's size, which is at most size(x) / threshold.
-    most = (1 - threshold) * F.col("size") / F.when(F.col("has"), 1.0).otherwise(threshold)
+    differences = F.concat("more", "less")
+    elements = members.select("a", "b", "linked", "size", "label", F.size(differences).alias("apart"), F.explode(differences).alias("element"))
+    shared = elements.groupBy("a", "element").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.every("linked").alias("near"))
+    shared = elements.join(shared.where("low != high and not near").drop("low", "high", "near"), ["a", "element"])
+    own = Window.partitionBy("a", "b")
     rarest = (
-        shared.withColumn("rank", F.row_number().over(own.orderBy("n", "element")) + F.col("n_all") - F.count("*").over(own))
-        .where(F.col("rank") <= F.floor(most + 1e-6) + 1)
-        .select("a", "has", "element", "b", "linked", "size", "label", "edge", "apart")
+        shared.withColumn("rank", F.row_number().over(own.orderBy("n", "element")) + F.col("apart") - F.count("*").over(own))
+        # No linked set differs in more than this.
+        .where(F.col("rank") <= (1 - threshold) / threshold * F.col("size") + 1 + 1e-6)
+        .select("a", "element", "b", "linked", "size", "label", "apart", "rank")
     )
     x, y = rarest.where(~F.col("linked")).alias("x"), rarest.alias("y")
-    sizes = F.col("x.size") + F.col("y.size")
+    least = F.greatest(F.lit(1), F.ceil((F.col("x.apart") + F.col("y.apart") - t * (F.col("x.size") + F.col("y.size"))) / 2 - 1e-6))
     pairs = x.join(
         y,
-        (F.col("x.a") == F.col("y.a")) & (F.col("x.has") == F.col("y.has")) & (F.col("x.element") == F.col("y.element"))
-        & (F.col("x.label") != F.col("y.label")) & (F.col("x.has") == (F.col("y.size") > F.col("x.edge")))
-        & (F.abs(F.col("x.apart") - F.col("y.apart")) <= t * sizes + 1e-6) & (F.abs(F.col("x.size") - F.col("y.size")) <= t * sizes + 1e-6),
+        (F.col("x.a") == F.col("y.a")) & (F.col("x.element") == F.col("y.element")) & (F.col("x.label") != F.col("y.label"))
+        & (F.col("x.rank") + least <= F.col("x.apart") + 1) & (F.col("y.rank") + least <= F.col("y.apart") + 1),
     )
     pairs = pairs.groupBy(F.least("x.b", "y.b").alias("x"), F.greatest("x.b", "y.b").alias("y")).agg(F.min("x.a").alias("a"))
     for side in ("x", "y"):
@@ -169,14 +160,16 @@ def near_duplicate_components(
     ``component_id`` (the smallest identifier that links lead to, its own
     included) and ``kept`` (whether that is its own). Null and empty texts have
     no shingles and are linked with nothing. Repeated rows have one component.
+    Rows without an identifier are linked like others; if a group has only such
+    rows, its ``component_id`` is null.
     A pair right at the threshold is missed with a chance of one in a million,
     more similar ones far less often.
     """
     bands = math.ceil(math.log(MISSED) / math.log1p(-(threshold**ROWS)))
     scratch, kind = Scratch(docs.sparkSession, "minmax"), field(docs, id_col, "id").dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).withColumn("content", F.xxhash64("text"))
     signed = scratch.store(
-        rows.mapInArrow(_signatures(words, bands), f"id {kind}, n_shingles long, node binary, keys array<long>"), "signed"
+        rows.mapInArrow(_signatures(words, bands), f"id {kind}, content long, n_shingles long, node binary, keys array<long>"), "signed"
     )
     # Equal sets are one node, whose text is that of its first document.
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
@@ -190,8 +183,10 @@ def near_duplicate_components(
     centres = placed.groupBy("bucket").agg(F.max(F.struct("near", "node"))["node"].alias("a"))
     pairs = crowded.join(centres, "bucket").where("node != a").select("a", F.col("node").alias("b")).distinct()
 
-    firsts = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(central.select("node"), "node", "left_semi")
-    texts = scratch.store(rows.join(firsts, "id").dropDuplicates(["node"]).select("node", "text"), "texts")
+    # Identifiers may be null or repeat, so a text is found again by its content too.
+    firsts = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "content")).alias("first")).join(central.select("node"), "node", "left_semi")
+    found = (F.col("content") == F.col("first.content")) & F.col("id").eqNullSafe(F.col("first.id"))
+    texts = scratch.store(rows.join(firsts, found).dropDuplicates(["node"]).select("node", "text"), "texts")
 
     both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     both = both.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
