@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runoff.llm.shared import Scratch, text_of
+from runoff.llm.shared import Scratch, field, text_of
 
 FACTOR = 0x9E3779B97F4A7C15
 #: Bytes whose hash decides where anchors are.
@@ -149,7 +149,7 @@ def _cut(length: int):
             out = []
             for value, repeated, copies in zip(batch.column("text"), batch.column("runs"), batch.column("copies").to_pylist()):
                 data = _bytes(value)
-                if copies > 1 and len(data) >= length:
+                if copies and copies > 1 and len(data) >= length:
                     gone = np.ones(len(data), bool)
                 elif repeated.is_valid:
                     starts, sizes = _stretches(repeated)
@@ -157,9 +157,10 @@ def _cut(length: int):
                 else:
                     gone = np.zeros(len(data), bool)
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-            names = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
-            yield pa.RecordBatch.from_pydict({"key": batch.column("key")} | {name: [row[i] for row in out] for i, name in enumerate(names)})
+                kept = data[~gone].tobytes()
+                out.append((len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+            names = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id")} | {name: [row[i] for row in out] for i, name in enumerate(names)})
 
     return cut
 
@@ -168,8 +169,9 @@ def remove_repeated(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     """Removes each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Overlaps and the same document count, and strings are judged on the input.
-    Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
-    and ``kept_sha256`` (of the remaining bytes). A null text is an empty one.
+    Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs),
+    ``kept_sha256`` (of the remaining bytes) and ``kept_text``, those bytes as
+    text, without characters that were cut in two. A null text is an empty one.
     Copies of a text, repeated rows too, repeat each other. Equal texts are
     looked at once, however many there are. ``length`` is 32 or more.
     """
@@ -199,7 +201,9 @@ def remove_repeated(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
             left = texts.select("text_id", "text").join(gathered(split), "text_id")
             alive = alive.join(wholes.where("n > 1"), "whole", "left_semi")
         repeated.append(alive.select("text_id", "at", "size"))
-    places = texts.join(gathered(reduce(DataFrame.union, repeated)), "text_id", "left")
-    results = "key binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    cut = scratch.store(places.select("key", "text", "runs", "copies").mapInArrow(_cut(length), results), "cut")
-    return rows.select("id", "key").join(cut, "key").drop("key").withColumnRenamed("id", id_col)
+    places = texts.select("key", "text_id", "copies").join(gathered(reduce(DataFrame.union, repeated)), "text_id", "left")
+    places = scratch.store(places.where("copies > 1 OR runs IS NOT NULL").drop("text_id"), "places")
+    kind = field(docs, id_col, "id").dataType.simpleString()
+    results = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
+    cut = rows.join(places, "key", "left").select("id", "text", "runs", "copies").mapInArrow(_cut(length), results)
+    return cut.withColumnRenamed("id", id_col)
