@@ -41,10 +41,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     return reader.parquet(path)
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Processes everything available now, batch by batch, then stops."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
