@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runoff.llm.shared import SPACE_CHARS, Scratch, field, text_of, with_row_key
+from runoff.llm.shared import SPACE_CHARS, Scratch, field, keyed_rows, text_of
 
 #: What a row of the sorted pass is: a document, or the first or last text of a partition.
 ROW, FIRST, LAST = 0, 1, 2
@@ -160,6 +160,6 @@ def content_sort_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that ``content_sort_groups`` keeps, with all their columns; of repeated rows, one."""
-    keyed = with_row_key(docs, id_col)
+    keyed = keyed_rows(docs, [text_col], id_col)
     kept = content_sort_groups(keyed, "row_key", text_col).where("kept").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns).dropDuplicates()
+    return keyed.join(kept, "row_key", "left_semi").select("doc.*").dropDuplicates()

@@ -99,14 +99,16 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def with_row_key(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Adds ``row_key``, which is never null and tells rows apart whose identifiers are null or repeat.
+def keyed_rows(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
+    """Each document whole, as ``doc``, beside ``columns`` of it and ``row_key``, so none of its other columns can clash.
 
-    It sorts by identifier first. Only rows equal in all columns share a key,
-    and reruns give the same keys.
+    The key is never null and tells rows apart whose identifiers are null or
+    repeat. It sorts by identifier first. Only rows equal in all columns share
+    a key, and reruns give the same keys.
     """
-    content = F.sha2(F.to_json(F.struct(*(F.col(f"`{c}`") for c in docs.columns))), 256)
-    return docs.withColumn("row_key", F.struct(F.col(id_col).alias("id"), content.alias("content")))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    key = F.struct(F.col(f"doc.`{id_col}`").alias("id"), F.sha2(F.to_json("doc"), 256).alias("content"))
+    return rows.select("doc", key.alias("row_key"), *(f"doc.`{c}`" for c in columns))
 
 
 def field(df: DataFrame, source: str, name: str) -> T.StructField:
