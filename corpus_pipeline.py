@@ -17,14 +17,18 @@ from runoff.llm.minmax_hash import near_duplicate_components
 from runoff.llm.mixing import mix_sources
 from runoff.llm.queries import source_weight, tokenizer_definition
 from runoff.llm.robust_outliers import quality_verdicts
-from runoff.llm.shared import Scratch, read_table, with_row_key
+from runoff.llm.shared import Scratch, keyed_rows, read_table
+
+
+#: What the stages read of a document; its other columns go through untouched.
+READ = ["text", "lang", "source"]
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base rules and lie near their language and source."""
-    keyed = with_row_key(docs)
+    keyed = keyed_rows(docs, READ)
     kept = quality_verdicts(keyed, "row_key").where("kept").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,9 +38,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by a similarity of 0.8 over five-word shingles."""
-    keyed = with_row_key(docs)
+    keyed = keyed_rows(docs, READ)
     kept = near_duplicate_components(keyed, "row_key").where("kept").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,11 +48,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     A document of which the mix takes a part stays whole if that is half or more.
     """
-    keyed = with_row_key(docs)
+    keyed = keyed_rows(docs, READ)
     mix = mix_sources(keyed, source_weight(), share=1.0, id_col="row_key")
     copies = mix.select("row_key", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies"))
-    repeated = keyed.join(copies.where("copies > 0"), "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    repeated = keyed.join(copies.where("copies > 0"), "row_key").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
