@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,9 +49,12 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
     found = []
     for kind, (pattern, group, least) in enumerate(PATTERNS.values()):
         found += [(kind, *m.span(), m[group]) for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = [(start, end) for _, start, end, _ in found]
+    taken = sorted((start, end) for _, start, end, _ in found)
+    starts, reached = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     for m in CANDIDATE.finditer(text):
-        if all(m.end() <= start or end <= m.start() for start, end in taken) and looks_random(m[0]):
+        # Of the spans that start before the candidate's end, none reaches into it.
+        before = bisect_left(starts, m.end())
+        if (not before or reached[before - 1] <= m.start()) and looks_random(m[0]):
             found.append((len(PATTERNS), *m.span(), m[0]))
     return sorted(found, key=lambda x: (x[1], x[0]))
 
