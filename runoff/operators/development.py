@@ -99,14 +99,16 @@ def rate_per_exposure(
     the count for ``on_missing='count'`` or get null for ``'null'``.
 
     Exposure has one row per start month, a calendar-bounded table, so it is
-    broadcast.
+    broadcast. Where it has some of ``keys`` too, triangles have exposures of
+    their own.
     """
     if on_missing not in ("count", "null"):
         raise ValueError("on_missing must be 'count' or 'null'")
+    own = [key for key in keys if key in exposure.columns]
     months = exposure.filter(F.col("start_month").isNotNull()).select(
-        F.col("start_month").alias("cohort_month"), "lives", F.lit(True).alias("_matched")
+        *own, F.col("start_month").alias("cohort_month"), "lives", F.lit(True).alias("_matched")
     )
-    joined = cumulated.join(F.broadcast(months), "cohort_month", "left")
+    joined = cumulated.join(F.broadcast(months), [*own, "cohort_month"], "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     unmatched = F.col("cumulative").cast(rate_type) if on_missing == "count" else F.lit(None).cast(rate_type)
     rate = F.when(matched, exact_rate(F.col("cumulative"), F.col("lives"), per, rate_type)).otherwise(unmatched)

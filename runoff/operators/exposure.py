@@ -17,12 +17,13 @@ from runoff.functions.months import contract_end, month_floor, month_index
 UNKNOWN_TERM_EXTRA = 99
 
 
-def enrollment_base(reports: DataFrame, policies: DataFrame) -> DataFrame:
+def enrollment_base(reports: DataFrame, policies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Usable filings with tier total, start month, contract end and months remaining.
 
     Placeholder periods (year or month 0 or null) and filings of unknown
     policies are dropped; repeats are kept. A month outside 1 to 12 stops the
-    job. The contract end uses the unfloored start date.
+    job. The contract end uses the unfloored start date. ``keep`` names further
+    columns of the filings to carry along.
     """
     usable = reports.filter(
         (F.col("report_year") != 0) & (F.col("report_month") != 0)
@@ -37,6 +38,7 @@ def enrollment_base(reports: DataFrame, policies: DataFrame) -> DataFrame:
             + F.col("tier3").cast("bigint")
             + F.col("tier4").cast("bigint")
         ).alias("enrollment"),
+        *keep,
     )
     terms = policies.select("policy_id", "effective_date", "months_in_contract")
     joined = usable.join(terms, "policy_id", "inner")
@@ -51,6 +53,7 @@ def enrollment_base(reports: DataFrame, policies: DataFrame) -> DataFrame:
         "months_in_contract",
         end.alias("contract_end"),
         (month_index(end) - month_index(period)).cast("int").alias("months_remaining"),
+        *keep,
     )
 
 

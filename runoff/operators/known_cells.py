@@ -1,9 +1,10 @@
-"""Claim cells as they were known at each past month start, from one pass over the payments.
+"""Claim cells and exposure as they were known at each past month start, from one pass over the rows.
 
 A later loaded payment row can move a claim's first payment to an earlier
-month. Each submission's first payment is followed over the months in which
-its rows were loaded, and only the changes that this makes to the cells are
-kept. Their number is bounded by the calendar, not by the claims.
+month, and a later received filing can take over a policy's projection. Each
+submission and each policy is followed over the months in which its rows came
+in, and only the changes that this makes to the sums are kept. Their number is
+bounded by the calendar, not by the claims or policies.
 """
 
 from __future__ import annotations
@@ -11,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runoff.functions.months import month_floor
+from runoff.functions.months import month_floor, month_index
+from runoff.operators.exposure import UNKNOWN_TERM_EXTRA, enrollment_base
+
+
+def known_from(moment: str) -> Column:
+    """The first month start after a row came in."""
+    return F.add_months(month_floor(F.col(moment).cast("date")), 1)
 
 
 def first_payment_changes(payments: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -21,9 +28,8 @@ def first_payment_changes(payments: DataFrame, submissions: DataFrame) -> DataFr
     first payment and its weight follow the rules of ``first_payment`` over
     the rows loaded until then. Rows without a load time are never known.
     """
-    known = F.add_months(month_floor(F.col("created_at").cast("date")), 1)
     keys = ["submission_id", "payment_id", "policy_id", "check_date"]
-    dated = payments.where("check_date is not null and created_at is not null").select(*keys, known.alias("known_from"))
+    dated = payments.where("check_date is not null and created_at is not null").select(*keys, known_from("created_at").alias("known_from"))
     rows = (
         dated.repartition("submission_id")
         .join(submissions.select("submission_id", "participant_id"), "submission_id")
@@ -62,3 +68,48 @@ def cells_by_month_start(changes: DataFrame, claims: DataFrame, last: Column) ->
         .agg(F.sum("weight").cast("bigint").alias("claims"))
         .where("claims > 0")
     )
+
+
+def exposure_changes(filings: DataFrame, policies: DataFrame) -> DataFrame:
+    """What each month's filings change: ``start_month``, ``known_from``, ``lives`` and ``counted`` filings to add.
+
+    A policy's member-months follow the rules of ``project_exposure`` over the
+    filings received until then. Filings without a time of receipt are never
+    known.
+    """
+    received = filings.where("received_at is not null").withColumn("known_from", known_from("received_at"))
+    rows = (
+        enrollment_base(received, policies, keep=("known_from",))
+        .groupBy("policy_id", "start_month", "months_remaining", "known_from")
+        .agg(F.sum("enrollment").alias("enrollment"), F.count("enrollment").alias("counted"))
+    )
+    same = Window.partitionBy("policy_id", "months_remaining").orderBy("known_from")
+    # The filings nearest to contract end come first, and of their states the latest.
+    latest = F.struct("months_remaining", (-month_index("known_from")).alias("later"), F.sum("enrollment").over(same).alias("enrollment"))
+    until = Window.partitionBy("policy_id").orderBy("known_from")
+    states = rows.withColumn("latest", latest).select(
+        "policy_id",
+        "start_month",
+        "known_from",
+        F.min("latest").over(until).alias("latest"),
+        F.sum("enrollment").over(until).alias("reported"),
+        F.sum("counted").over(until).alias("counted"),
+    ).distinct()
+    months = F.col("latest.months_remaining")
+    extra = F.when(months.isNull(), F.col("counted") * UNKNOWN_TERM_EXTRA).when(months > 0, F.col("latest.enrollment") * months)
+    lives = F.coalesce("reported", F.lit(0)) + F.coalesce(extra, F.lit(0))
+    totals = states.select("policy_id", "start_month", "known_from", lives.alias("lives"), "counted")
+    added = [(F.col(c) - F.coalesce(F.lag(c).over(until), F.lit(0))).alias(c) for c in ("lives", "counted")]
+    changes = totals.select("start_month", "known_from", *added)
+    return changes.groupBy("start_month", "known_from").agg(F.sum("lives").alias("lives"), F.sum("counted").alias("counted"))
+
+
+def exposure_by_month_start(changes: DataFrame, last: Column) -> DataFrame:
+    """Exposure known at every month start until ``last``: ``valuation_date``, ``start_month``, ``lives``."""
+    starts = F.explode(F.sequence("known_from", last, F.expr("interval 1 month"))).alias("valuation_date")
+    return (
+        changes.where(F.col("known_from") <= last)
+        .select("start_month", "lives", "counted", starts)
+        .groupBy("valuation_date", "start_month")
+        .agg(F.when(F.sum("counted") > 0, F.sum("lives")).cast("bigint").alias("lives"))
+    )

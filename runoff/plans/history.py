@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.functions.clock import as_of_literal
+from runoff.operators import known_cells as known
 from runoff.plans import storage
-from runoff.plans.triangle import Inputs, long_triangle
+from runoff.plans.triangle import Inputs, long_from_cells, long_triangle
 
 LONG_COLUMNS = ["cohort_month", "lag", "lives", "value"]
 SNAPSHOT_SCHEMA = "snapshot_at timestamp_ntz, cohort_month date, lag int, lives bigint, value decimal(10,2)"
@@ -124,19 +125,38 @@ def month_ends(first_month: dt.date, last_month: dt.date) -> list[dt.datetime]:
     return out
 
 
+def triangles_by_month_start(inputs: Inputs, last: dt.date) -> DataFrame:
+    """``triangle_as_known_at`` for every month start until ``last``, tagged ``valuation_date``, in one job.
+
+    Every input is scanned once, however many months there are.
+    """
+    until = F.lit(last).cast("date")
+    payments = known.first_payment_changes(inputs.payment_requests, inputs.submissions)
+    cells = known.cells_by_month_start(payments, inputs.claims, until)
+    filings = known.exposure_changes(inputs.enrollment_reports, inputs.policies)
+    clock = F.col("valuation_date").cast("timestamp_ntz")
+    long = long_from_cells(cells, known.exposure_by_month_start(filings, until), clock, keys=("valuation_date",))
+    return long.select("valuation_date", *LONG_COLUMNS)
+
+
 def triangle_snapshots_by_month(
     spark: SparkSession, inputs: Inputs, path: str, first_month: dt.date, last_month: dt.date
 ) -> DataFrame:
     """Month-end triangles as known at each month end, appended to the history at ``path``.
 
     Snapshots already stored are skipped, so a restart resumes at the first
-    missing month; a month without cells is stored as an empty one.
+    missing month; a month without cells is stored as an empty one. All
+    missing months are built in one pass over the inputs. Their triangles are
+    calendar-sized, so writing them one by one takes little.
     """
     cutoffs = month_ends(first_month, last_month)
     done = storage.snapshot_folders(spark, path)
-    for t in cutoffs:
-        key = t.strftime(SNAPSHOT_FORMAT)
-        if key in done:
-            continue
-        storage.write_snapshot(_snapshot_rows(triangle_as_known_at(inputs, t), t), path, key)
+    missing = [t for t in cutoffs if t.strftime(SNAPSHOT_FORMAT) not in done]
+    if missing:
+        wanted = F.col("valuation_date").isin([t.date() for t in missing])
+        rows = triangles_by_month_start(inputs, missing[-1].date()).where(wanted).persist()
+        for t in missing:
+            at_month = rows.where(F.col("valuation_date") == F.lit(t.date()))
+            storage.write_snapshot(_snapshot_rows(at_month, t).coalesce(1), path, t.strftime(SNAPSHOT_FORMAT))
+        rows.unpersist()
     return read_history(spark, path, cutoffs)
