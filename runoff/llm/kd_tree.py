@@ -2,14 +2,14 @@
 
 The tree splits a node along the dimension in which its documents spread
 widest, at the median by bytes, until the leaves have the target size. Shards
-then hold documents of like source, language and length. Everything runs as
-DataFrame aggregates; only the splits, one for each shard, reach the driver.
+then hold documents of like source, language and length. All nodes of a level
+are split together. Their splits are a table that rows look their next node up
+in, so the plan has the same size for any number of shards, and nothing
+reaches the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,33 +17,14 @@ from runoff.llm.shared import Scratch, running_start, text_of
 
 #: Cells along a dimension, and steps in which a median is looked for.
 CELLS, STEPS = 1024, 4096
+#: Levels after which rows are written with the node they have reached.
+LEVELS = 5
+#: Splits that are sent to every task. On deeper levels each node has only a small part of all rows, and a shuffle is even.
+SENT = 1 << 14
 #: What a row takes beside its text, in bytes.
 ROW_BYTES = 16
 
 
-@dataclass
-class Node:
-    """A leaf that becomes ``shards`` shards, numbered from ``first``; or a split once ``below`` has nodes."""
-
-    first: int
-    shards: int
-    dimension: str = ""
-    value: float = 0.0
-    below: list[Node] = field(default_factory=list)
-
-    def leaf(self) -> Column:
-        """The number of the first shard of the leaf in which a row lies."""
-        if not self.below:
-            return F.lit(self.first)
-        left, right = (node.leaf() for node in self.below)
-        return F.when(F.col(self.dimension) < self.value, left).otherwise(right)
-
-    def open_leaves(self) -> list[Node]:
-        if self.below:
-            return [leaf for node in self.below for leaf in node.open_leaves()]
-        return [self] if self.shards > 1 else []
-
-
 def _cell(df: DataFrame, column: str) -> Column:
     """The cell of a value: numbers by their logarithm, others by their hash; nulls are a value of their own."""
     if df.schema[column].dataType.typeName() in ("byte", "short", "integer", "long", "float", "double", "decimal"):
@@ -67,32 +48,39 @@ def _place(rows: DataFrame, dimension: str) -> DataFrame:
     return rows.join(F.broadcast(cells), dimension).withColumn(dimension, F.col("start") + F.col("width") * inside).drop("start", "width")
 
 
-def _split(rows: DataFrame, root: Node, dimensions: list[str]) -> None:
-    """Splits each open leaf once, at its median by bytes along its widest dimension."""
-    leaves = {leaf.first: leaf for leaf in root.open_leaves()}
-    rows = rows.withColumn("leaf", root.leaf()).where(F.col("leaf").isin(list(leaves)))
-    ends = [f(d).alias(f"{end}_{d}") for d in dimensions for end, f in (("low", F.min), ("high", F.max))]
-    place, low, high = F.lit(None).cast("double"), {}, {}
-    for at in rows.groupBy("leaf").agg(*ends).collect():
-        leaf = leaves[at.leaf]
-        leaf.dimension = max(dimensions, key=lambda d: at[f"high_{d}"] - at[f"low_{d}"])
-        low[at.leaf], high[at.leaf] = at[f"low_{leaf.dimension}"], at[f"high_{leaf.dimension}"]
-        width = max(high[at.leaf] - low[at.leaf], 1e-12)
-        place = F.when(F.col("leaf") == at.leaf, (F.col(leaf.dimension) - low[at.leaf]) / width * STEPS).otherwise(place)
-    in_leaf = Window.partitionBy("leaf")
-    steps = rows.groupBy("leaf", place.cast("int").alias("step")).agg(F.sum("size").alias("bytes"))
-    share = F.sum("bytes").over(in_leaf.orderBy("step")) / F.sum("bytes").over(in_leaf)
-    wanted = F.lit(None).cast("double")
-    for first, leaf in leaves.items():
-        wanted = F.when(F.col("leaf") == first, F.lit(leaf.shards // 2 / leaf.shards)).otherwise(wanted)
-    nearest = steps.withColumn("off", F.abs(share - wanted)).groupBy("leaf").agg(F.min_by("step", F.struct("off", "step")).alias("step"))
-    found = {row.leaf: row.step for row in nearest.collect()}
-    for first, leaf in leaves.items():
-        leaf.dimension = leaf.dimension or dimensions[0]
-        if first in found:
-            leaf.value = low[first] + (found[first] + 1) * max(high[first] - low[first], 1e-12) / STEPS
-        left = leaf.shards // 2
-        leaf.below = [Node(first, left), Node(first + left, leaf.shards - left)]
+def _splits(rows: DataFrame, dimensions: list[str], scratch: Scratch, level: int) -> DataFrame:
+    """For each open node, its widest ``dimension`` and the ``value`` at its median by bytes there."""
+    rows = rows.where("shards > 1")
+    ends = [F.struct((F.max(d) - F.min(d)).alias("width"), F.lit(-i).alias("less"), F.min(d).alias("low")) for i, d in enumerate(dimensions)]
+    widest = rows.groupBy("node").agg(F.sort_array(F.array(*ends), asc=False)[0].alias("widest"))
+    widest = scratch.store(
+        widest.select("node", (-F.col("widest.less")).alias("dimension"), "widest.low", F.greatest("widest.width", F.lit(1e-12)).alias("width")),
+        f"widest{level}",
+    )
+    step = ((F.get(F.array(*dimensions), "dimension") - F.col("low")) / F.col("width") * STEPS).cast("int")
+    steps = _look_up(rows, widest, level).groupBy("node", "shards", step.alias("step")).agg(F.sum("size").alias("bytes"))
+    in_node = Window.partitionBy("node")
+    share = F.sum("bytes").over(in_node.orderBy("step")) / F.sum("bytes").over(in_node)
+    off = F.abs(share - F.floor(F.col("shards") / 2) / F.col("shards"))
+    nearest = steps.withColumn("off", off).groupBy("node").agg(F.min_by("step", F.struct("off", "step")).alias("step"))
+    value = F.col("low") + (F.col("step") + 1) * F.col("width") / STEPS
+    return scratch.store(nearest.join(widest, "node").select("node", "dimension", value.alias("value")), f"splits{level}")
+
+
+def _look_up(rows: DataFrame, table: DataFrame, level: int) -> DataFrame:
+    """Joins a table of the open nodes of a level, of which there are at most ``2**level``."""
+    return rows.join(F.broadcast(table) if 1 << level <= SENT else table, "node", "left")
+
+
+def _descend(rows: DataFrame, splits: DataFrame, dimensions: list[str], level: int) -> DataFrame:
+    """Moves rows of open nodes to the node below. A node is named by its first shard."""
+    left = F.floor(F.col("shards") / 2).cast("int")
+    right = F.get(F.array(*dimensions), "dimension") >= F.col("value")
+    below = {
+        "node": F.when(right, F.col("node") + left).otherwise(F.col("node")),
+        "shards": F.when(right, F.col("shards") - left).when(~right, left).otherwise(F.col("shards")),
+    }
+    return _look_up(rows, splits, level).withColumns(below).drop("dimension", "value")
 
 
 def kd_shards(
@@ -119,7 +107,7 @@ def kd_shards(
         F.col(id_col).alias("id"),
         (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.xxhash64(id_col).alias("hash"),
+        F.xxhash64(F.col(id_col), text).alias("hash"),
         *(_cell(docs, column).alias(name) for name, column in names.items()),
     )
     rows = scratch.store(rows, "cells")
@@ -127,10 +115,11 @@ def kd_shards(
         shards = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) // target_bytes))
     for name in names:
         rows = _place(rows, name)
-    rows, root = scratch.store(rows, "places"), Node(0, shards)
-    while root.open_leaves():
-        _split(rows, root, list(names))
-    dealt = rows.withColumn("shard", root.leaf().cast("int"))
-    return running_start(dealt, "shard", "hash", F.lit(1), "slot").select(
+    rows = scratch.store(rows.withColumns({"node": F.lit(0), "shards": F.lit(shards).cast("int")}), "places")
+    for level in range((shards - 1).bit_length()):
+        rows = _descend(rows, _splits(rows, list(names), scratch, level), list(names), level)
+        if level % LEVELS == LEVELS - 1:
+            rows = scratch.store(rows, f"level{level}")
+    return running_start(rows.withColumnRenamed("node", "shard"), "shard", "hash", F.lit(1), "slot").select(
         F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot"
     )
