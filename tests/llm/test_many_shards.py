@@ -36,3 +36,7 @@ def test_texts_without_identifier_are_parted(spark, shards):
 
 def test_fewer_rows_than_shards(spark):
     assert len(shares(spark, [(1, "a", None, None), (2, None, "s", 3)], 8)) == 2
+
+
+def test_empty_table(spark):
+    assert not shares(spark, [], 5)
