@@ -1,7 +1,10 @@
 """A small causal self-attention model over classes of subword ids, in numpy.
 
-One attention layer and one hidden layer predict the class of the next id. The
-forward pass takes windows in batches; a mask hides what comes later.
+One attention layer and one hidden layer predict the class of the next id in
+two steps: first which group of classes it is in, then which class of that
+group. Only the group that holds the id is worked out, so a place costs 32
+outputs instead of 256. The forward pass takes windows in batches; a mask hides
+what comes later. All weights lie in one vector, ``parts`` names its pieces.
 """
 
 from __future__ import annotations
@@ -9,90 +12,131 @@ from __future__ import annotations
 import numpy as np
 
 WINDOW, STRIDE, WIDTH, HIDDEN = 32, 24, 16, 32
-MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
-
-
-def new_weights(classes: int) -> dict[str, np.ndarray]:
-    shapes = {
-        "embed": (classes, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH),
-        "up": (WIDTH, HIDDEN), "down": (HIDDEN, WIDTH), "out": (WIDTH, classes), "bias": (classes,),
-    }
-    rng = np.random.default_rng(3)
-    return {name: (rng.normal(0, 0.3 if name == "embed" else 0.15, shape) * (name != "bias")).astype(np.float32) for name, shape in shapes.items()}
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """Turns ``x`` into chances over its last axis, in place."""
-    x -= x.max(-1, keepdims=True)
+#: Groups of classes, and classes in each group.
+GROUPS = 16
+CLASSES = GROUPS * GROUPS
+SHAPES = {
+    "embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH),
+    "up": (WIDTH, HIDDEN), "down": (HIDDEN, WIDTH), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
+    "member": (GROUPS, WIDTH, GROUPS), "member_bias": (GROUPS, GROUPS),
+}
+SIZES = [int(np.prod(shape)) for shape in SHAPES.values()]
+#: 1 where a place may look, 0 for later places.
+SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+SCALE = np.float32(WIDTH**-0.5)
+
+
+def parts(vector: np.ndarray) -> dict[str, np.ndarray]:
+    """The pieces of a vector of all weights, or of their gradients; they share its memory."""
+    pieces = np.split(vector, np.cumsum(SIZES)[:-1])
+    return {name: piece.reshape(shape) for (name, shape), piece in zip(SHAPES.items(), pieces)}
+
+
+def new_weights() -> np.ndarray:
+    vector = np.random.default_rng(3).normal(0, 0.15, sum(SIZES)).astype(np.float32)
+    w = parts(vector)
+    w["embed"] *= 2
+    w["group_bias"][:] = w["member_bias"][:] = 0
+    return vector
+
+
+def _softmax(x: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+    """Turns ``x`` into chances over its last axis, in place. Values beyond 60 count as 60, so no sum overflows."""
+    np.clip(x, -60, 60, out=x)
     np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
+    if seen is not None:
+        x *= seen
+    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
     return x
 
 
-def forward(w: dict, inputs: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Chances of the next class at the places that ``real`` marks, a row for each, and what the backward pass needs."""
+def forward(w: dict, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Chances of the targets at the places that ``real`` marks, in their order, and what the backward pass needs."""
     shape = (*inputs.shape, WIDTH)
     x = (w["embed"][inputs] + w["place"]).reshape(-1, WIDTH)
     q, k, v = ((x @ w[name]).reshape(shape) for name in "qkv")
-    attention = _softmax(q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + MASK)
-    h = x + (attention @ v).reshape(-1, WIDTH)
+    q *= SCALE
+    attention = _softmax(q @ k.transpose(0, 2, 1), SEEN)
+    mixed = attention @ v
+    # Places are put in the order of their target's group, so each group is one product.
+    wanted = targets[real].astype(np.uint8)
+    order = np.argsort(wanted, kind="stable")
+    group, member = np.divmod(wanted[order], GROUPS)
+    at = np.flatnonzero(real)[order]
+    h = (x + mixed.reshape(-1, WIDTH))[at]
     up = np.maximum(h @ w["up"], 0)
-    y = (h + up @ w["down"])[real.ravel()]
-    logits = y @ w["out"]
-    logits += w["bias"]
-    return _softmax(logits), (x, q, k, v, attention, h, up, y)
-
-
-def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross-entropy over the places that ``real`` marks."""
-    d, (x, q, k, v, attention, h, up, y) = forward(w, inputs, real)
-    d[np.arange(len(d)), targets[real]] -= 1
-    d /= np.float32(max(len(d), 1))
-    g = {"out": y.T @ d, "bias": d.sum(0)}
-    dy = np.zeros_like(h)
-    dy[real.ravel()] = d @ w["out"].T
-    g["down"] = up.T @ dy
-    dup = (dy @ w["down"].T) * (up > 0)
-    g["up"] = h.T @ dup
-    dh = dy + dup @ w["up"].T
-    each = dh.reshape(q.shape)
-    dv, da = attention.transpose(0, 2, 1) @ each, each @ v.transpose(0, 2, 1)
-    ds = attention * (da - (da * attention).sum(-1, keepdims=True)) / np.float32(WIDTH**0.5)
-    dq, dk, dx = ds @ k, ds.transpose(0, 2, 1) @ q, dh.copy()
-    for name, part in (("q", dq), ("k", dk), ("v", dv)):
+    y = h + up @ w["down"]
+    first = _softmax(y @ w["group"] + w["group_bias"])
+    ends = np.searchsorted(group, np.arange(GROUPS + 1))
+    second = w["member_bias"][group]
+    for i in range(GROUPS):
+        second[ends[i] : ends[i + 1]] += y[ends[i] : ends[i + 1]] @ w["member"][i]
+    _softmax(second)
+    rows = np.arange(len(y))
+    chances = np.empty(len(y), np.float32)
+    chances[order] = first[rows, group] * second[rows, member]
+    return chances, (x, q, k, v, attention, mixed, h, up, at, y, first, second, group, member, ends)
+
+
+def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """Gradients of the mean cross-entropy over the places that ``real`` marks, as one vector."""
+    x, q, k, v, attention, mixed, h, up, at, y, first, second, group, member, ends = forward(w, inputs, targets, real)[1]
+    g = parts(vector := np.zeros(sum(SIZES), np.float32))
+    rows = np.arange(len(y))
+    for chances, own in ((first, group), (second, member)):
+        chances[rows, own] -= 1
+        chances /= np.float32(max(len(y), 1))
+    g["group"][:], g["group_bias"][:] = y.T @ first, first.sum(0)
+    d = first @ w["group"].T
+    for i in range(GROUPS):
+        part = slice(ends[i], ends[i + 1])
+        g["member"][i], g["member_bias"][i] = y[part].T @ second[part], second[part].sum(0)
+        d[part] += second[part] @ w["member"][i].T
+    g["down"][:] = up.T @ d
+    dup = (d @ w["down"].T) * (up > 0)
+    g["up"][:] = h.T @ dup
+    dx = np.zeros_like(x)
+    dx[at] = d + dup @ w["up"].T
+    each = dx.reshape(q.shape)
+    # Chances of a row sum to one, so their gradients' weighted sum is that of the mixed values.
+    ds = each @ v.transpose(0, 2, 1)
+    ds -= ((each * mixed) @ np.ones(WIDTH, np.float32))[..., None]
+    ds *= attention
+    for name, part in (("q", ds @ k * SCALE), ("k", ds.transpose(0, 2, 1) @ q), ("v", attention.transpose(0, 2, 1) @ each)):
         part = part.reshape(-1, WIDTH)
-        g[name] = x.T @ part
-        dx += part @ w[name].T
-    g["place"] = dx.reshape(q.shape).sum(0)
-    g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], inputs.ravel(), dx)
-    return g
+        g[name][:] = x.T @ part
+        dx = dx + part @ w[name].T
+    g["place"][:] = dx.reshape(q.shape).sum(0)
+    ids = inputs.ravel().astype(np.uint8)
+    order = np.argsort(ids, kind="stable")
+    starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
+    g["embed"][ids[order[starts]]] = np.add.reduceat(dx[order], starts)
+    return vector
 
 
-def windows(classes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, targets and places to score: overlapping windows in which every id is scored once.
+def windows(classes: np.ndarray, start: int, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, targets and places to score: windows ``stride`` apart in which every id is scored once.
 
     ``start`` is the class that stands before a text.
     """
     n = len(classes)
-    count = 1 + max(0, -(-(n - WINDOW) // STRIDE))
-    at = np.arange(count)[:, None] * STRIDE + np.arange(WINDOW)
-    padded = np.full(count * STRIDE + WINDOW + 1, start, np.int64)
+    count = 1 + max(0, -(-(n - WINDOW) // stride))
+    at = np.arange(count)[:, None] * stride + np.arange(WINDOW)
+    padded = np.full(count * stride + WINDOW + 1, start, np.uint8)
     padded[1 : n + 1] = classes
     score = at < n
-    score[1:, : WINDOW - STRIDE] = False
+    score[1:, : WINDOW - stride] = False
     return padded[at], padded[at + 1], score
 
 
-def train(w: dict, batches, rate: float = 0.01) -> tuple[dict, int]:
+def train(weights: np.ndarray, batches, rate: float = 0.01) -> tuple[np.ndarray, int]:
     """Adam over batches of (inputs, targets, real places); returns weights and the number of places."""
-    w = {name: value.copy() for name, value in w.items()}
-    mean, square = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
-    places = 0
+    weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+    w, places = parts(weights), 0
     for step, (inputs, targets, real) in enumerate(batches, 1):
         places += int(real.sum())
-        for name, g in gradients(w, inputs, targets, real).items():
-            mean[name] += 0.1 * (g - mean[name])
-            square[name] += 0.01 * (g * g - square[name])
-            w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-    return w, places
+        g = gradients(w, inputs, targets, real)
+        mean += np.float32(0.1) * (g - mean)
+        square += np.float32(0.01) * (g * g - square)
+        weights -= np.float32(rate / (1 - 0.9**step)) * mean / (np.sqrt(square / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+    return weights, places
