@@ -64,7 +64,8 @@ def triangle_restatements(inputs: Inputs, t0, t1) -> DataFrame:
     )
     both = before.join(after, ["cohort_month", "lag"], "full_outer")
     changed = ~(
-        F.col("lives_before").eqNullSafe(F.col("lives_after"))
+        F.col("present_before").eqNullSafe(F.col("present_after"))
+        & F.col("lives_before").eqNullSafe(F.col("lives_after"))
         & F.col("value_before").eqNullSafe(F.col("value_after"))
     )
     return both.filter(changed).select(
