@@ -121,7 +121,8 @@ def running_start(rows: DataFrame, group: str, order: str, amount: Column, name:
 
     ``order`` is a column of random longs. A group of any size is dealt over
     ``PIECES`` pieces: their sums give where each piece starts, and a window
-    runs inside each piece. ``group`` has no nulls.
+    runs inside each piece. Ties go by ``id`` and ``size``, so that reruns agree
+    where identifiers repeat. ``group`` has no nulls.
     """
     pieces = rows.withColumn("piece", F.pmod(F.shiftright(order, 7), F.lit(PIECES)).cast("int")).withColumn("amount", amount)
     before = Window.partitionBy(group).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -131,7 +132,7 @@ def running_start(rows: DataFrame, group: str, order: str, amount: Column, name:
         .withColumn("piece_start", F.coalesce(F.sum("piece_amount").over(before), F.lit(0)))
         .drop("piece_amount")
     )
-    inside = Window.partitionBy(group, "piece").orderBy(order, *(c for c in ("id",) if c in rows.columns))
+    inside = Window.partitionBy(group, "piece").orderBy(order, *(c for c in ("id", "size") if c in rows.columns))
     own = F.coalesce(F.sum("amount").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
         pieces.join(starts, [group, "piece"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from datetime import datetime, timezone
@@ -54,6 +55,11 @@ def record(page: str | None, url: str | None, payload: bytes, refers_to: str | N
     return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def pyarrow_uri(uri: str) -> str:
+    """``uri`` as pyarrow knows it; Hadoop has schemes of its own for S3."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def write_archives(pages: DataFrame, folder: str, level: int = 5) -> DataFrame:
     """Writes pages (``id``, ``url``, ``payload``, ``refers_to``) as one archive for each partition.
 
@@ -64,7 +70,7 @@ def write_archives(pages: DataFrame, folder: str, level: int = 5) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
-        store, root = FileSystem.from_uri(folder)
+        store, root = FileSystem.from_uri(pyarrow_uri(folder))
         path, size, out = f"pages-{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             for row in range(batch.num_rows):
@@ -137,7 +143,7 @@ def read_archives(archives: DataFrame, split_bytes: int = 64 << 20) -> DataFrame
     def read(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = FileSystem.from_uri(row["path"])
+                store, path = FileSystem.from_uri(pyarrow_uri(row["path"]))
                 with store.open_input_file(path) as file:
                     records = []
                     for data in read_range(file, row["start"], min(row["start"] + split_bytes, row["bytes"])):
