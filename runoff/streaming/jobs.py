@@ -26,15 +26,19 @@ from runoff.sources.schemas import schema_of
 from runoff.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
     """Table ``name`` under ``base_dir`` as a file stream with its declared schema.
 
     A table stored as a single file is streamed from its folder with a file
     name filter; a table stored as a folder of files is streamed whole,
-    ``files_per_batch`` files per micro-batch, in file order.
+    ``files_per_batch`` files per micro-batch, in file order. With None a
+    micro-batch takes all files that wait, so that catching up with many files
+    costs what one batch of their rows costs.
     """
     path = table_path(base_dir, name, spark)
-    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema_of(name))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet") and not storage.is_folder(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
