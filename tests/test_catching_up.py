@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from runoff.plans import storage
+from runoff.plans import reports, storage
 from runoff.plans.history import source_key
 from runoff.plans.triangle import Inputs
 from runoff.streaming.ledger import claim_ledger_refresh
@@ -22,3 +22,10 @@ def test_ledger_takes_waiting_files_at_once(spark, data_dir):
     whole, _, folder = split_tables(spark, data_dir)
     assert rows(claim_ledger_refresh(spark, folder)) == rows(plain_ledger(whole))
     assert len(storage.snapshot_folders(spark, storage.state_path(spark, "ledgers", source_key(folder), "changes"))) == 1
+
+
+def test_triangle_is_built_once_for_each_stream(spark, data_dir):
+    _, source, folder = split_tables(spark, data_dir)
+    now = "2025-07-01"
+    assert rows(reports.streaming_triangle_refresh(spark, folder, now)) == rows(reports.claim_frequency_triangle_long(spark, source, now))
+    assert len(storage.committed_versions(spark, f"streamed_triangle_{source_key(folder)}")) == 2
