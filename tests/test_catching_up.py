@@ -3,9 +3,10 @@
 import datetime as dt
 import os
 
+from runoff.operators import development as dev
 from runoff.plans import reports, storage
 from runoff.plans.history import source_key
-from runoff.plans.triangle import Inputs
+from runoff.plans.triangle import Inputs, claim_events_of
 from runoff.streaming.ledger import claim_ledger_refresh
 from tests.test_incremental import _split_copy
 from tests.test_ledger import plain_ledger, rows
@@ -29,3 +30,10 @@ def test_triangle_is_built_once_for_each_stream(spark, data_dir):
     now = "2025-07-01"
     assert rows(reports.streaming_triangle_refresh(spark, folder, now)) == rows(reports.claim_frequency_triangle_long(spark, source, now))
     assert len(storage.committed_versions(spark, f"streamed_triangle_{source_key(folder)}")) == 2
+
+
+def test_cells_are_built_once(spark, data_dir):
+    whole, _, folder = split_tables(spark, data_dir)
+    assert rows(reports.streaming_first_payment_cells(spark, folder)) == rows(dev.incremental_cells(claim_events_of(whole)))
+    store = storage.state_path(spark, "streams", f"first_payment_cells_{source_key(folder)}", "store")
+    assert len(storage.list_folders(spark, os.path.join(store, "cells", "all"))) == 1
