@@ -6,6 +6,7 @@ import os
 from runoff.operators import development as dev
 from runoff.plans import reports, storage
 from runoff.plans.history import source_key
+from runoff.plans.merges import current_filings
 from runoff.plans.triangle import Inputs, claim_events_of
 from runoff.streaming.ledger import claim_ledger_refresh
 from tests.test_incremental import _split_copy
@@ -37,3 +38,9 @@ def test_cells_are_built_once(spark, data_dir):
     assert rows(reports.streaming_first_payment_cells(spark, folder)) == rows(dev.incremental_cells(claim_events_of(whole)))
     store = storage.state_path(spark, "streams", f"first_payment_cells_{source_key(folder)}", "store")
     assert len(storage.list_folders(spark, os.path.join(store, "cells", "all"))) == 1
+
+
+def test_filings_are_rewritten_once(spark, data_dir):
+    whole, _, folder = split_tables(spark, data_dir)
+    assert rows(reports.streaming_enrollment_upsert(spark, folder)) == rows(current_filings(whole.enrollment_reports))
+    assert len(storage.committed_versions(spark, f"streamed_enrollment_filings_{source_key(folder)}")) == 1
