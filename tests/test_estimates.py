@@ -147,3 +147,11 @@ def test_no_claim_is_predicted_as_paid_in_the_past(spark, sf):
     i = Inputs.read(spark, sf)
     assert got.count() == lag_model.unpaid(i.claims.where("incurred_date is not null").withColumnRenamed("claim_id", "submission_id"), first_payments_of(i)).count() > 0
     assert got.where("predicted_paid_month < date'2024-03-01' or chance not between 0 and 1").count() == 0
+
+
+def test_training_spreads_many_claims(spark, monkeypatch):
+    monkeypatch.setattr(lag_model, "CLAIMS_PER_TASK", 100)
+    features = spark.range(5000).withColumnRenamed("id", "submission_id")
+    parts = [n for n in lag_model.spread_claims(features, 5000).rdd.glom().map(len).collect() if n]
+    assert sum(parts) == 5000 and max(parts) < 200
+    assert lag_model.spread_claims(features, 90) is features
