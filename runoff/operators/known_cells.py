@@ -27,31 +27,42 @@ def first_payment_changes(payments: DataFrame, submissions: DataFrame) -> DataFr
     ``known_from`` is the first month start after the row was loaded. The
     first payment and its weight follow the rules of ``first_payment`` over
     the rows loaded until then. Rows without a load time are never known.
+
+    Each submission's few rows are gathered once and followed there, so a task
+    holds and sorts them once.
     """
-    keys = ["submission_id", "payment_id", "policy_id", "check_date"]
-    dated = payments.where("check_date is not null and created_at is not null").select(*keys, known_from("created_at").alias("known_from"))
-    rows = (
-        dated.repartition("submission_id")
-        .join(submissions.select("submission_id", "participant_id"), "submission_id")
-        .groupBy(*keys, "participant_id", "known_from")
-        .agg(F.count("*").alias("copies"))
+    dated = payments.where("check_date IS NOT NULL AND created_at IS NOT NULL AND submission_id IS NOT NULL")
+    # Nulls come last.
+    order = [part for c in ("payment_id", "policy_id") for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    payment = F.struct(known_from("created_at").alias("known_from"), F.struct("check_date", *order).alias("candidate")).alias("payment")
+    member = F.struct(F.col("participant_id").isNull().alias("no_participant"), "participant_id").alias("member")
+    rows = dated.select("submission_id", payment).unionByName(submissions.select("submission_id", member), allowMissingColumns=True)
+    gathered = rows.groupBy("submission_id").agg(F.collect_list("payment").alias("payments"), F.collect_list("member").alias("members"))
+    both = gathered.where((F.size("payments") > 0) & (F.size("members") > 0))
+    # Of a submission that is stored several times, the least member's rows count.
+    first_member = F.array_min("members")
+    times = F.size(F.filter("members", lambda m: m.eqNullSafe(first_member)))
+
+    def state(month: Column) -> Column:
+        seen = F.transform(F.filter("payments", lambda p: p["known_from"] <= month), lambda p: p["candidate"])
+        return F.struct(month.alias("known_from"), F.array_min(seen).alias("first"))
+
+    def weight(first: Column, month: Column) -> Column:
+        return F.size(F.filter("payments", lambda p: (p["known_from"] <= month) & p["candidate"].eqNullSafe(first)))
+
+    months = F.array_sort(F.array_distinct(F.transform("payments", lambda p: p["known_from"])))
+    weighed = lambda s: F.struct(
+        s["known_from"].alias("known_from"), month_floor(s["first"]["check_date"]).alias("paid_month"),
+        (weight(s["first"], s["known_from"]) * F.col("times")).cast("bigint").alias("weight"),
     )
-    same = Window.partitionBy(*keys, "participant_id").orderBy("known_from")
-    # Nulls come last, and of one candidate's states the one with the most copies comes first.
-    order = [part for c in ("payment_id", "policy_id", "participant_id") for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
-    candidate = F.struct("check_date", *order, (-F.sum("copies").over(same)).alias("less"))
-    until = Window.partitionBy("submission_id").orderBy("known_from")
-    states = (
-        rows.withColumn("candidate", candidate)
-        .withColumn("first", F.min("candidate").over(until))
-        .groupBy("submission_id", "known_from")
-        .agg(F.first("first").alias("first"))
-        .select("submission_id", "known_from", month_floor("first.check_date").alias("paid_month"), (-F.col("first.less")).alias("weight"))
+    states = both.select("submission_id", "payments", times.alias("times"), F.transform(months, state).alias("states"))
+    states = states.select("submission_id", F.transform("states", weighed).alias("states"))
+    # Each state adds its weight when it becomes known and takes it back when the next one does.
+    taken = F.transform(
+        F.slice("states", 2, F.size("states")),
+        lambda s, i: F.struct(s["known_from"].alias("known_from"), F.get("states", i)["paid_month"].alias("paid_month"), (-F.get("states", i)["weight"]).alias("weight")),
     )
-    before = F.lag(F.struct("paid_month", (-F.col("weight")).alias("weight"))).over(until)
-    moves = F.array_compact(F.array(F.struct("paid_month", "weight"), "before"))
-    moved = states.withColumn("before", before).select("submission_id", "known_from", F.explode(moves).alias("move"))
-    return moved.select("submission_id", "known_from", "move.*")
+    return states.select("submission_id", F.explode(F.concat("states", taken)).alias("move")).select("submission_id", "move.*")
 
 
 def cells_by_month_start(changes: DataFrame, claims: DataFrame, last: Column) -> DataFrame:
