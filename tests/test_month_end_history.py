@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from runoff.operators import known_cells as known
 from runoff.plans import history
 from runoff.plans.triangle import Inputs
 from tests.fixtures import frames, golden_rows
@@ -43,3 +44,11 @@ def test_filings_that_come_late_take_over_the_projection(spark):
     lives = {month.month: {row[2] for row in got[month] if row[0] == dt.date(2020, 1, 1)} for month in months}
     # Policy 1 has 110 members with 10 months left from April on, 100 more from May on; policy 2 has 50 with 12 left in June.
     assert lives[4] == {110 + 110 * 10} and lives[5] == {210 + 110 * 10} and lives[6] == {260 + 110 * 10 + 50 * 12}
+
+
+def test_each_submission_is_gathered_once(spark):
+    """Payments are dealt out once and followed without sorting them again for each step."""
+    rows = frames(spark, golden_rows())
+    changes = known.first_payment_changes(rows["payment_requests"], rows["submissions"])
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Window" not in plan and "Sort " not in plan
