@@ -151,7 +151,11 @@ def test_no_claim_is_predicted_as_paid_in_the_past(spark, sf):
 
 def test_training_spreads_many_claims(spark, monkeypatch):
     monkeypatch.setattr(lag_model, "CLAIMS_PER_TASK", 100)
-    features = spark.range(5000).withColumnRenamed("id", "submission_id")
-    parts = [n for n in lag_model.spread_claims(features, 5000).rdd.glom().map(len).collect() if n]
-    assert sum(parts) == 5000 and max(parts) < 200
+    # Made up: each claim is paid in the month after service.
+    features = spark.range(5000).selectExpr("id as submission_id", "date'2024-01-05' as incurred_date")
+    first = features.selectExpr("submission_id", "date'2024-02-05' as check_date").repartition("submission_id")
+    spread = [lag_model.spread_claims(rows, 5000) for rows in (features, first)]
+    months = lag_model.waiting_months(*spread, F.lit("2024-06-01").cast("timestamp_ntz"))
+    parts = months.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row[1] for row in parts) == 2 * 5000 and max(row[1] for row in parts) < 2 * 200
     assert lag_model.spread_claims(features, 90) is features
