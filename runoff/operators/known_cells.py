@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from runoff.functions.months import month_floor, month_index
 from runoff.operators.exposure import UNKNOWN_TERM_EXTRA, enrollment_base
 
+#: Payments and submissions that a task gathers at most, about; larger inputs take more tasks.
+ROWS_PER_TASK = 500_000
+
 
 def known_from(moment: str) -> Column:
     """The first month start after a row came in."""
@@ -29,7 +32,8 @@ def first_payment_changes(payments: DataFrame, submissions: DataFrame) -> DataFr
     the rows loaded until then. Rows without a load time are never known.
 
     Each submission's few rows are gathered once and followed there, so a task
-    holds and sorts them once.
+    holds and sorts them once. They are dealt out before they are gathered, so
+    what a task holds doesn't grow with the input.
     """
     dated = payments.where("check_date IS NOT NULL AND created_at IS NOT NULL AND submission_id IS NOT NULL")
     # Nulls come last.
@@ -37,6 +41,10 @@ def first_payment_changes(payments: DataFrame, submissions: DataFrame) -> DataFr
     payment = F.struct(known_from("created_at").alias("known_from"), F.struct("check_date", *order).alias("candidate")).alias("payment")
     member = F.struct(F.col("participant_id").isNull().alias("no_participant"), "participant_id").alias("member")
     rows = dated.select("submission_id", payment).unionByName(submissions.select("submission_id", member), allowMissingColumns=True)
+    parts = -(-(payments.count() + submissions.count()) // ROWS_PER_TASK)
+    if parts > 1:
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(max(parts, usual), "submission_id")
     gathered = rows.groupBy("submission_id").agg(F.collect_list("payment").alias("payments"), F.collect_list("member").alias("members"))
     both = gathered.where((F.size("payments") > 0) & (F.size("members") > 0))
     # Of a submission that is stored several times, the least member's rows count.

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -52,3 +53,17 @@ def test_each_submission_is_gathered_once(spark):
     changes = known.first_payment_changes(rows["payment_requests"], rows["submissions"])
     plan = changes._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Window" not in plan and "Sort " not in plan
+
+
+def test_what_a_task_gathers_does_not_grow_with_the_input(spark, monkeypatch):
+    """Rows are dealt over more tasks the more there are, and before any of them are gathered."""
+    rows = frames(spark, golden_rows())
+    payments, submissions = rows["payment_requests"], rows["submissions"]
+    expected = sorted(known.first_payment_changes(payments, submissions).collect())
+    monkeypatch.setattr(known, "ROWS_PER_TASK", 1)
+    changes = known.first_payment_changes(payments, submissions)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\(submission_id#\d+L?, (\d+)\)", plan)
+    assert dealt == [str(payments.count() + submissions.count())]
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
+    assert sorted(changes.collect()) == expected
