@@ -55,3 +55,11 @@ def test_training_learns_a_repeating_text():
     weights, places = model.train(model.new_weights(), [batch] * 150)
     assert places == 150 * 600
     assert model.forward(model.parts(weights), inputs, targets, real)[0][40:].min() > 0.5
+
+
+def test_shares_are_expected_before_learning():
+    shares = np.random.default_rng(2).dirichlet(np.ones(model.CLASSES))
+    w = model.parts(model.new_weights(shares))
+    w["group"][:] = w["member"][:] = 0
+    inputs, targets, real = model.windows(np.arange(model.CLASSES).astype(np.uint8), 0)
+    assert model.forward(w, inputs, targets, real)[0] == pytest.approx(shares, rel=1e-3)
